@@ -16,6 +16,7 @@ from leadlake.functions.text import clean_source, default_source
 from leadlake.operators.consolidate import consolidate_state, finish_state
 from leadlake.operators.dedup import dedup_routed_lines
 from leadlake.operators.impute import impute_low_age
+from leadlake.operators.relational import keep_if_any
 from leadlake.sources.tables import ReportTables, correction_lines, read_report_tables, report_lines
 
 # Tables whose files can be trial or expired-membership reports, so need the per-file dedup.
@@ -76,8 +77,7 @@ def consolidated_from_state(state: DataFrame) -> DataFrame:
 
 def _guard_no_reports(df: DataFrame, tables: ReportTables) -> DataFrame:
     """No report lines means no leads, even when corrections exist."""
-    any_line = report_lines(tables).select(F.lit(1)).limit(1)
-    return df.where(any_line.exists())
+    return keep_if_any(df, report_lines(tables))
 
 
 def consolidate_leads(tables: ReportTables, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
