@@ -36,44 +36,37 @@ def consolidate_state(
     value; ``any_cols`` are boolean columns that hold if they hold on any line. The
     arrays make the result mergeable: the state of two batches of lines combines by
     array union, minimum and logical or, which is what an incremental refresh relies on.
+
+    Each line is read once and becomes one row per non-null text value plus one row of
+    its scalar values. A distinct over those rows (shuffled by the whole row, so a hot key
+    is spread over all tasks) removes repeated values; the per-key aggregate then
+    pre-aggregates the scalar rows map-side and collects only distinct texts.
     """
     first_cols = dict(first_cols or {})
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias(_FIELD), F.col(c).cast(StringType()).alias(_VALUE)) for c in text_cols
-    ]))
-    distinct_text = (
-        lines.select(F.col(key).alias(_KEY), pairs.alias("_pair"))
-        .select(_KEY, F.col(f"_pair.{_FIELD}").alias(_FIELD), F.col(f"_pair.{_VALUE}").alias(_VALUE))
-        .where(F.col(_VALUE).isNotNull())
-        .distinct()
-    )
-    scalar_types = {c: lines.schema[c].dataType for c in earliest_cols}
     firsts = {
-        c: F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("_v")))
+        f"_first_{c}": F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("_v")))
         for c, order in first_cols.items()
     }
-    first_types = {c: lines.select(e.alias("x")).schema["x"].dataType for c, e in firsts.items()}
-    any_types = {c: lines.schema[c].dataType for c in any_cols}
-
-    text_part = distinct_text.select(
-        _KEY, _FIELD, _VALUE,
-        *[F.lit(None).cast(t).alias(c) for c, t in scalar_types.items()],
-        *[F.lit(None).cast(t).alias(f"_first_{c}") for c, t in first_types.items()],
-        *[F.lit(None).cast(t).alias(c) for c, t in any_types.items()],
-    )
-    scalar_part = lines.select(
-        F.col(key).alias(_KEY),
-        F.lit(None).cast(StringType()).alias(_FIELD),
-        F.lit(None).cast(StringType()).alias(_VALUE),
-        *[F.col(c) for c in earliest_cols],
-        *[e.alias(f"_first_{c}") for c, e in firsts.items()],
-        *[F.col(c) for c in any_cols],
+    scalars = [*earliest_cols, *firsts, *any_cols]
+    typed = lines.select(F.col(key).alias(_KEY), *[F.col(c) for c in text_cols],
+                         *[F.col(c) for c in earliest_cols], *[e.alias(n) for n, e in firsts.items()],
+                         *[F.col(c) for c in any_cols])
+    types = {c: typed.schema[c].dataType for c in scalars}
+    nulls = [F.lit(None).cast(types[c]).alias(c) for c in scalars]
+    rows = [F.struct(F.lit(c).alias(_FIELD), F.col(c).cast(StringType()).alias(_VALUE), *nulls)
+            for c in text_cols]
+    rows.append(F.struct(F.lit(None).cast(StringType()).alias(_FIELD), F.lit(None).cast(StringType()).alias(_VALUE),
+                         *[F.col(c) for c in scalars]))
+    exploded = (
+        typed.select(_KEY, F.explode(F.array(*rows)).alias("_row"))
+        .select(_KEY, "_row.*")
+        .where(F.col(_FIELD).isNull() | F.col(_VALUE).isNotNull())
+        .distinct()
     )
-    both = text_part.unionByName(scalar_part)
-    return both.groupBy(F.col(_KEY).alias(key)).agg(
+    return exploded.groupBy(F.col(_KEY).alias(key)).agg(
         *[F.array_sort(F.collect_list(F.when(F.col(_FIELD) == c, F.col(_VALUE)))).alias(c) for c in text_cols],
         *[F.min(c).alias(c) for c in earliest_cols],
-        *[F.min(f"_first_{c}").alias(f"_first_{c}") for c in first_cols],
+        *[F.min(c).alias(c) for c in firsts],
         *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in any_cols],
     )
 

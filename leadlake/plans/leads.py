@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from leadlake.config import DEFAULT_RULES, DIGIT_RULES, TEXT_COLUMNS, LeadRules
 from leadlake.functions.flags import flag, membership_flag, merge_membership, relevance_flag
 from leadlake.functions.text import clean_source, default_source
+from leadlake.operators.checkpoint import stored
 from leadlake.operators.consolidate import consolidate_state, finish_state
 from leadlake.operators.dedup import dedup_routed_lines
 from leadlake.operators.impute import impute_low_age
@@ -26,7 +27,7 @@ ROUTED_TABLES = ("trial_rows", "membership_rows")
 STATE_TEXT_COLUMNS = TEXT_COLUMNS + ("source_file",)
 STATE_EARLIEST_COLUMNS = ("created_at", "trial_date")
 STATE_FIRST_COLUMNS = ("age",)
-STATE_ANY_COLUMNS = ("did_trial_line",)
+STATE_ANY_COLUMNS = ("did_trial_line", "from_report")
 
 CONSOLIDATED_COLUMNS = ("phone_key", "created_at", "name", "phone", "source", "status", "objections",
                         "trial_session", "age", "trial_date", "coaches", "plan", "membership",
@@ -58,7 +59,9 @@ def consolidation_input(tables: ReportTables, rules: LeadRules = DEFAULT_RULES)
     lines = kept_report_lines(tables, rules)
     if tables.phone_fixes is not None:
         lines = lines.unionByName(_drop_unkeyed(correction_lines(tables.phone_fixes, rules), rules))
-    return lines.withColumn("source_file", F.col("label")).withColumn("did_trial_line", F.col("is_trial"))
+    return (lines.withColumn("source_file", F.col("label"))
+            .withColumn("did_trial_line", F.col("is_trial"))
+            .withColumn("from_report", F.col("source_table") != "phone_fixes"))
 
 
 def lead_state(lines: DataFrame) -> DataFrame:
@@ -75,16 +78,17 @@ def consolidated_from_state(state: DataFrame) -> DataFrame:
     return finish_state(state, STATE_TEXT_COLUMNS, STATE_FIRST_COLUMNS)
 
 
-def _guard_no_reports(df: DataFrame, tables: ReportTables) -> DataFrame:
-    """No report lines means no leads, even when corrections exist."""
-    return keep_if_any(df, report_lines(tables))
+def consolidate_leads(tables: ReportTables, rules: LeadRules = DEFAULT_RULES, store: bool = True) -> DataFrame:
+    """One raw row per phone key: distinct texts joined, earliest dates, first age.
 
-
-def consolidate_leads(tables: ReportTables, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
-    """One raw row per phone key: distinct texts joined, earliest dates, first age."""
+    With ``store`` the per-key state is checkpointed, since the lead table reads it twice
+    (its rows, and the mean age over them).
+    """
     state = lead_state(consolidation_input(tables, rules))
+    if store:
+        state = stored(state)
     out = consolidated_from_state(state)
-    return _guard_no_reports(out, tables).select(*CONSOLIDATED_COLUMNS, "did_trial_line")
+    return keep_if_any(out, state.where(F.col("from_report"))).select(*CONSOLIDATED_COLUMNS, "did_trial_line")
 
 
 def finish_leads(consolidated: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
