@@ -27,6 +27,7 @@ from leadlake.llm.storage import shared_files, store
 #: Records at most so far apart are read together, up to so many bytes.
 NEAR_BYTES = 64 << 10
 RANGE_BYTES = 8 << 20
+TASK_BYTES = 16 << 20
 _RECORD_ID = "urn:page:"
 _INDEX = "file string, offset bigint, length bigint, url string, digest string, page_id bigint"
 _RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -140,5 +141,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 table = pd.DataFrame(found)
                 yield table.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small and its records are not, so the number of tasks follows the records' bytes.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = total // TASK_BYTES + 1
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInPandas(read, _RECORDS))
