@@ -13,7 +13,7 @@ import base64
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 PIECE_BYTES = 8
 WORD_CHARS = 24
 TEXTS_AT_ONCE = 500
+WORDS_REMEMBERED = 400_000
 _WORD = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")
 
 
@@ -57,12 +58,11 @@ class Pieces:
             yield np.array(numbers), np.stack(lengths, axis=2)
 
 
-def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The distinct lower-case words of some texts; for each occurrence, its text and its word."""
+def _words(texts: list[str | None], number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each lower-case word in some texts, its text and its ``number``, where new words are added."""
     found = [_WORD.findall((t or "").lower()) for t in texts]
-    number: dict[str, int] = {}
     occurrences = np.fromiter((number.setdefault(w, len(number)) for w in chain.from_iterable(found)), np.int64)
-    return np.repeat(np.arange(len(texts)), [len(f) for f in found]), occurrences, list(number)
+    return np.repeat(np.arange(len(texts)), [len(f) for f in found]), occurrences
 
 
 def log_likelihoods(pieces: Pieces, probability: np.ndarray, words: list[str]) -> np.ndarray:
@@ -80,8 +80,29 @@ def log_likelihoods(pieces: Pieces, probability: np.ndarray, words: list[str]) -
     return result
 
 
+class _Scorer:
+    """Scores the words of texts, remembering those of earlier texts up to a number."""
+
+    def __init__(self, pieces: Pieces, probability: np.ndarray):
+        self.pieces, self.probability = pieces, probability
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.likelihood = np.zeros((0, self.probability.shape[1]))
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each word, and the word's ``log_likelihoods``."""
+        if len(self.number) > WORDS_REMEMBERED:
+            self.forget()
+        of_text, occurrences = _words(texts, self.number)
+        new = list(islice(self.number, len(self.likelihood), None))
+        self.likelihood = np.concatenate([self.likelihood, log_likelihoods(self.pieces, self.probability, new)])
+        return of_text, self.likelihood[occurrences]
+
+
 def train(labelled: DataFrame, vocabulary_path: str, text_column: str = "text", language_column: str = "lang",
-          most_documents: int = 20_000) -> tuple[list[str], np.ndarray]:
+          most_documents: int = 5_000) -> tuple[list[str], np.ndarray]:
     """The languages, and each one's piece probabilities as ``log_likelihoods`` takes them.
 
     Learns from about ``most_documents`` labelled texts per language, chosen by a hash of
@@ -102,9 +123,10 @@ def train(labelled: DataFrame, vocabulary_path: str, text_column: str = "text",
             for language, texts in batch.groupby("language")["text"]:
                 total = counts.setdefault(language, np.zeros(len(pieces.keys) + 1, np.int64))
                 for start in range(0, len(texts), TEXTS_AT_ONCE):
-                    _, occurrences, words = _words(texts.iloc[start:start + TEXTS_AT_ONCE].tolist())
-                    often = np.bincount(occurrences, minlength=len(words))
-                    for numbers, found in pieces.words(words):
+                    number: dict[str, int] = {}
+                    _, occurrences = _words(texts.iloc[start:start + TEXTS_AT_ONCE].tolist(), number)
+                    often = np.bincount(occurrences, minlength=len(number))
+                    for numbers, found in pieces.words(list(number)):
                         weight = np.broadcast_to(often[numbers][:, None, None], found.shape)
                         total += np.bincount(found.ravel(), weight.ravel(), len(total)).astype(np.int64)
         for language, total in counts.items():
@@ -133,14 +155,13 @@ def prediction(spark: SparkSession, model: tuple[list[str], np.ndarray], vocabul
     shared = spark.sparkContext.broadcast(model)
     vocabulary = spark.sparkContext.broadcast(read_ranks(vocabulary_path))
 
-    def predict(pieces: Pieces, texts: list[str | None]) -> pd.DataFrame:
-        languages, probability = shared.value
-        of_text, occurrences, words = _words(texts)
+    def predict(scorer: _Scorer, texts: list[str | None]) -> pd.DataFrame:
+        languages = shared.value[0]
+        of_text, likelihood = scorer.score(texts)
         has_letters = np.bincount(of_text, minlength=len(texts)) > 0
-        if not languages or not words:
+        if not languages or not len(of_text):
             return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "has_letters": has_letters})
-        likelihood = log_likelihoods(pieces, probability, words)
-        total = np.stack([np.bincount(of_text, of_word[occurrences], len(texts)) for of_word in likelihood.T], axis=1)
+        total = np.stack([np.bincount(of_text, of_word, len(texts)) for of_word in likelihood.T], axis=1)
         posterior = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.array(languages, dtype=object)[total.argmax(axis=1)]
         return pd.DataFrame({"lang_pred": np.where(has_letters, best, UNDETERMINED),
@@ -148,9 +169,9 @@ def prediction(spark: SparkSession, model: tuple[list[str], np.ndarray], vocabul
 
     @F.pandas_udf("lang_pred string, score double, has_letters boolean")
     def predictions(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(vocabulary.value)
+        scorer = _Scorer(Pieces(vocabulary.value), shared.value[1])
         for batch in batches:
             starts = range(0, max(len(batch), 1), TEXTS_AT_ONCE)
-            yield pd.concat([predict(pieces, batch.iloc[s:s + TEXTS_AT_ONCE].tolist()) for s in starts], ignore_index=True)
+            yield pd.concat([predict(scorer, batch.iloc[s:s + TEXTS_AT_ONCE].tolist()) for s in starts], ignore_index=True)
 
     return predictions(text)
