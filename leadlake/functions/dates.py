@@ -6,9 +6,9 @@ from pyspark.sql import Column, functions as F
 
 from leadlake.functions.text import WHITESPACE_CLASS
 
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_DMY_SHORT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
-_DMY_WITH_TIME = rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{WHITESPACE_CLASS}+.+$"
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_DMY_SHORT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
+_DMY_WITH_TIME = rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{WHITESPACE_CLASS}+[^{WHITESPACE_CLASS[1:]}"
 
 
 def _col(c: Column | str) -> Column:

@@ -23,12 +23,12 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """100 * part / whole to two decimals: the scaled value is rounded half to even.
+    """100 * part / whole to two decimals, halves to even. One division keeps halves exact: 23 of 160 is 14.38.
 
     A zero or null whole gives 0.0.
     """
-    ratio = F.try_divide(_col(part).cast("double"), _col(whole).cast("double"))
-    return F.coalesce(F.rint(ratio * 100 * 100) / 100, F.lit(0.0))
+    scaled = F.try_divide(_col(part).cast("double") * 10_000, _col(whole).cast("double"))
+    return F.coalesce(F.rint(scaled) / 100, F.lit(0.0))
 
 
 def round_half_even(c: Column | str) -> Column:

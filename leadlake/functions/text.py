@@ -13,7 +13,7 @@ WHITESPACE_CLASS = (
     r"\x{202F}\x{205F}\x{3000}]"
 )
 _OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_ASCII_ONLY = r"^[\x{00}-\x{7F}]*$"
+_NOT_ASCII = r"[^\x{00}-\x{7F}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def is_blank(c: Column | str) -> Column:
 
 
 def is_ascii(c: Column | str) -> Column:
-    return _col(c).rlike(_ASCII_ONLY)
+    return ~_col(c).rlike(_NOT_ASCII)
 
 
 def split_tokens(c: Column | str, sep: str = ",") -> Column:

@@ -51,8 +51,8 @@ def digits_key_sql(x: str) -> str:
 
 def round_pct_sql(part: str, whole: str) -> str:
     """SQL of 100 * part / whole to two decimals, scaled value rounded half to even; 0 if whole is 0."""
-    return (f"coalesce(round_even(CAST({part} AS DOUBLE) / nullif(CAST({whole} AS DOUBLE), 0) "
-            f"* 100 * 100, 0) / 100, 0.0)")
+    return (f"coalesce(round_even(10000 * CAST({part} AS DOUBLE) / nullif(CAST({whole} AS DOUBLE), 0), 0)"
+            f" / 100, 0.0)")
 
 
 _LABEL_CASE = "CASE report " + " ".join(

@@ -43,10 +43,10 @@ def kept_report_lines(tables: ReportTables, rules: LeadRules = DEFAULT_RULES) ->
     routed = lines.where(F.col("source_table").isin(*ROUTED_TABLES))
     plain = lines.where(~F.col("source_table").isin(*ROUTED_TABLES))
     kept = plain.unionByName(dedup_routed_lines(routed, rules=rules))
-    return _drop_unkeyed(kept, rules)
+    return drop_unkeyed(kept, rules)
 
 
-def _drop_unkeyed(lines: DataFrame, rules: LeadRules) -> DataFrame:
+def drop_unkeyed(lines: DataFrame, rules: LeadRules) -> DataFrame:
     if rules.key == "digits":
         return lines.where(F.col("phone_key").isNotNull())
     if rules.missing_phone == "drop":
@@ -58,10 +58,15 @@ def consolidation_input(tables: ReportTables, rules: LeadRules = DEFAULT_RULES)
     """Kept report lines followed by the corrections, with the label as ``source_file``."""
     lines = kept_report_lines(tables, rules)
     if tables.phone_fixes is not None:
-        lines = lines.unionByName(_drop_unkeyed(correction_lines(tables.phone_fixes, rules), rules))
-    return (lines.withColumn("source_file", F.col("label"))
-            .withColumn("did_trial_line", F.col("is_trial"))
-            .withColumn("from_report", F.col("source_table") != "phone_fixes"))
+        lines = lines.unionByName(drop_unkeyed(correction_lines(tables.phone_fixes, rules), rules))
+    return with_state_columns(lines)
+
+
+def with_state_columns(lines: DataFrame) -> DataFrame:
+    """Add the columns that ``lead_state`` reads besides those of typed lines."""
+    is_correction = F.col("source_table") == "phone_fixes"
+    return lines.withColumns({"source_file": F.col("label"), "did_trial_line": F.col("is_trial"),
+                              "from_report": ~is_correction, "is_correction": is_correction})
 
 
 def lead_state(lines: DataFrame) -> DataFrame:
@@ -69,7 +74,8 @@ def lead_state(lines: DataFrame) -> DataFrame:
     return consolidate_state(
         lines, "phone_key", STATE_TEXT_COLUMNS,
         earliest_cols=STATE_EARLIEST_COLUMNS,
-        first_cols={"age": ("file_path", "line_id")},
+        # Corrections come after all report lines.
+        first_cols={"age": ("is_correction", "file_path", "line_id")},
         any_cols=STATE_ANY_COLUMNS,
     )
 

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -22,6 +22,8 @@ from leadlake.plans.leads import lead_table
 from leadlake.plans.reports import is_current_member
 from leadlake.sources.tables import read_report_tables
 
+#: Sources are hashed to a vector of this length, however many there are.
+SOURCE_FEATURES = 1 << 12
 TRAIN_BEFORE = dt.date(2025, 7, 1)
 NUMERIC_FEATURES = ("took_trial", "is_relevant", "age_value", "age_missing", "has_coach", "days_to_trial",
                     "no_trial_gap", "created_month")
@@ -46,22 +48,25 @@ def lead_features(leads: DataFrame) -> DataFrame:
 
 def propensity_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="source", outputCol="source_index", handleInvalid="keep"),
-        OneHotEncoder(inputCol="source_index", outputCol="source_vector", handleInvalid="keep"),
+        FeatureHasher(inputCols=["source"], outputCol="source_vector", numFeatures=SOURCE_FEATURES),
         VectorAssembler(inputCols=["source_vector", *NUMERIC_FEATURES], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
 
 def score_leads(leads: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
-    """Fit on leads created before ``train_before`` (all leads if none are) and score every lead."""
+    """Fit on leads created before ``train_before`` and score every lead.
+
+    Without such leads there is nothing to learn from, and every score is null.
+    """
     features = lead_features(leads)
     past = features.where(F.col("created_at") < F.lit(train_before))
-    train = past if past.limit(1).count() else features
-    model = propensity_pipeline().fit(train)
-    scored = model.transform(features)
+    if past.isEmpty():
+        scored, score = features, F.lit(None).cast("double")
+    else:
+        scored, score = propensity_pipeline().fit(past).transform(features), vector_to_array("probability")[1]
     return scored.select(
-        "phone_key", vector_to_array("probability")[1].alias("score"), F.col("label").cast("boolean").alias("member"),
+        "phone_key", score.alias("score"), F.col("label").cast("boolean").alias("member"),
         F.coalesce(F.col("created_at") < F.lit(train_before), F.lit(False)).alias("in_training"),
     )
 

@@ -33,6 +33,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def new_version(root: str, part: str) -> str:
+    """The folder for one part of a new version below ``root``; ``data`` is the part that completes it."""
+    return f"{root.rstrip('/')}/{_new_version_name()}/{part}"
+
+
 def _new_version_name() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v={now}-{uuid.uuid4().hex[:8]}"

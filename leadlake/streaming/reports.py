@@ -25,6 +25,8 @@ from leadlake.functions.dates import parse_dmy
 from leadlake.functions.text import is_blank
 from leadlake.operators.consolidate import merge_states
 from leadlake.plans.leads import (
+    drop_unkeyed,
+    with_state_columns,
     LEAD_COLUMNS,
     ROUTED_TABLES,
     STATE_ANY_COLUMNS,
@@ -43,17 +45,18 @@ from leadlake.sources.tables import LINE_COLUMNS, correction_lines, type_report_
 QUARANTINE_REASON = "missing phone"
 
 
-def line_stream(spark: SparkSession, landing: str, table: str, max_files: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, table: str, max_files: int = 1,
+                rules: LeadRules = DEFAULT_RULES) -> DataFrame:
     """The lines of one report table as a stream of landing files, typed."""
     path = f"{landing.rstrip('/')}/{table}"
     schema = spark.read.parquet(path).schema
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
-    return type_report_lines(table, raw)
+    return type_report_lines(table, raw, rules)
 
 
 def all_line_streams(spark: SparkSession, landing: str, tables: Sequence[str] = REPORT_TABLES,
-                     max_files: int = 1) -> DataFrame:
-    streams = [line_stream(spark, landing, t, max_files) for t in tables]
+                     max_files: int = 1, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
+    streams = [line_stream(spark, landing, t, max_files, rules) for t in tables]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -162,21 +165,17 @@ def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, stat
     expired-membership files. After each batch the lead table is rebuilt from both and
     stored as a new version of the sink.
     """
-    lines = all_line_streams(spark, landing)
+    lines = drop_unkeyed(all_line_streams(spark, landing, rules=rules), rules)
     plain_root, routed_root = f"{state_root}/plain", f"{state_root}/routed"
     routed_flag = F.col("source_table").isin(*ROUTED_TABLES) & (F.col("is_trial") | F.col("is_expired"))
 
-    def prepare(df: DataFrame) -> DataFrame:
-        return (df.withColumn("source_file", F.col("label")).withColumn("did_trial_line", F.col("is_trial"))
-                .withColumn("from_report", F.col("source_table") != "phone_fixes"))
-
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        plain_new = lead_state(prepare(batch.where(~routed_flag)))
+        plain_new = lead_state(with_state_columns(batch.where(~routed_flag)))
         if latest_version(spark, plain_root):
             plain = merge_states(read_snapshot(spark, plain_root), plain_new, "phone_key", STATE_TEXT_COLUMNS,
                                  STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
         else:
-            plain = merge_states(lead_state(prepare(correction_lines(fixes, rules))), plain_new, "phone_key",
+            plain = merge_states(lead_state(with_state_columns(drop_unkeyed(correction_lines(fixes, rules), rules))), plain_new, "phone_key",
                                  STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
         write_snapshot(plain, plain_root, csv_copy=False)
         routed_new = _routed_rank(batch.where(routed_flag), rules).groupBy("file_path", "phone_key").agg(
@@ -187,7 +186,7 @@ def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, stat
         write_snapshot(routed, routed_root, csv_copy=False)
         kept = read_snapshot(spark, routed_root).select("_best.*").drop("_a", "_b", "_c", "_d", "_e")
         kept = kept.withColumn("membership", F.when(~F.col("is_expired"), F.col("membership")))
-        state = merge_states(read_snapshot(spark, plain_root), lead_state(prepare(kept)), "phone_key",
+        state = merge_states(read_snapshot(spark, plain_root), lead_state(with_state_columns(kept)), "phone_key",
                              STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
         consolidated = keep_if_any(consolidated_from_state(state), state.where(F.col("from_report")))
         leads = finish_leads(consolidated, rules).select(*LEAD_COLUMNS)
