@@ -180,7 +180,8 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack:
     ids = trusted.select(F.col(id_column).alias("trusted_id")).dropna().distinct()
     rows = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    known = rows.select("id", "text").where(~held_out).join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
+    # Trusted ids grow with the corpus, so they are never broadcast.
+    known = rows.select("id", "text").where(~held_out).hint("merge").join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
     scored = store(rows.select("id", "language", perplexity(train(known), "text").alias("perplexity")), "perplexities")
     limits = (scored.where(held_out).join(ids, F.col("id") == F.col("trusted_id"), "left_semi").groupBy("language")
               .agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")))
