@@ -115,6 +115,7 @@ def train(labelled: DataFrame, vocabulary_path: str, text_column: str = "text",
     shared = spark.sparkContext.broadcast(vocabulary)
     rows = labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).dropna()
     sizes = rows.groupBy("language").agg(F.count("*").alias("documents"))
+    # A row per language, fewer than the model itself has; so no text is shuffled for it.
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("documents") < F.lit(most_documents << 20)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +134,7 @@ def train(labelled: DataFrame, vocabulary_path: str, text_column: str = "text",
             seen = np.flatnonzero(total[:-1])
             yield pd.DataFrame({"language": language, "piece": seen, "n": total[seen]})
 
-    counted = (rows.join(sizes, "language").where(share).select("language", "text")
+    counted = (rows.join(F.broadcast(sizes), "language").where(share).select("language", "text")
                .mapInPandas(count, "language string, piece int, n bigint")
                .groupBy("language", "piece").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["language"].unique())
