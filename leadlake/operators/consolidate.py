@@ -6,8 +6,9 @@ columns such as age the value of the first line in input order that has one.
 The plan is built for a skewed key (a placeholder phone can hold a large share of all
 lines). Text values are first reduced to distinct (key, column, value) triples; that
 shuffle is spread by the value, so a hot key is split over all tasks and arrives at its
-final task already deduplicated. Dates and first values are reduced map-side by partial
-aggregation before the one shuffle by key.
+final task already deduplicated. Dates and first values travel in one more row per line;
+those rows lose their repeats in the same shuffle and are reduced map-side before the
+shuffle by key.
 """
 
 from __future__ import annotations
@@ -74,12 +75,9 @@ def consolidate_state(
 def finish_state(state: DataFrame, text_cols: Sequence[str], first_cols: Sequence[str] = ()) -> DataFrame:
     """Turn a consolidated state into values: arrays joined with ', ' (null if empty),
     first-value structs reduced to their value."""
-    out = state
-    for c in text_cols:
-        out = out.withColumn(c, joined_or_null(F.col(c)))
-    for c in first_cols:
-        out = out.withColumn(c, F.col(f"_first_{c}._v")).drop(f"_first_{c}")
-    return out
+    values = {c: joined_or_null(F.col(c)) for c in text_cols}
+    values |= {c: F.col(f"_first_{c}._v") for c in first_cols}
+    return state.withColumns(values).drop(*[f"_first_{c}" for c in first_cols])
 
 
 def merge_states(old: DataFrame, new: DataFrame, key: str, text_cols: Sequence[str],

@@ -41,22 +41,13 @@ def share_of_total(counts: DataFrame, count_col: str, pct_col: str = "pct",
                    within: Sequence[str] = ()) -> DataFrame:
     """Each group's rounded percentage of the sum over all groups (or over ``within``).
 
-    For grouped report rows only (one per group value): without ``within`` the sum is
-    a window over all of them.
+    Without ``within`` the sum is a one-row aggregate that is broadcast.
     """
-    total = F.sum(count_col).over(Window.partitionBy(*within))
-    return counts.withColumn(pct_col, percent(F.col(count_col), total))
-
-
-def ranked(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
-           name: str = "position") -> DataFrame:
-    """1-based position under a total order, within each partition.
-
-    Only for small results, such as report rows: without ``partition_by`` all rows meet
-    in one task. Lead-sized tables use :func:`leadlake.operators.ordering.with_position`.
-    """
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    if within:
+        total = F.sum(count_col).over(Window.partitionBy(*within))
+        return counts.withColumn(pct_col, percent(F.col(count_col), total))
+    out = attach_row(counts, counts.agg(F.sum(count_col).alias("_total")))
+    return out.withColumn(pct_col, percent(F.col(count_col), F.col("_total"))).drop("_total")
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from leadlake.functions.dates import month_start, parse_dmy
 from leadlake.functions.files import file_stem, report_base
 from leadlake.functions.numbers import percent
 from leadlake.functions.phones import suffix_key
-from leadlake.functions.text import joined_or_null, split_tokens, strip_ws
+from leadlake.functions.text import is_blank, joined_or_null, split_tokens, strip_ws
 from leadlake.operators.consolidate import consolidate_state
 from leadlake.operators.relational import share_of_total
 from leadlake.plans.leads import lead_table
@@ -30,8 +30,8 @@ def _count_if(c: Column) -> Column:
     return F.count_if(F.coalesce(c, F.lit(False)))
 
 
-def _leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lead_table(read_report_tables(spark, tables_dir))
+def _leads(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return lead_table(read_report_tables(spark, tables_dir), columns=columns)
 
 
 # Over the lead table ---------------------------------------------------------------------
@@ -43,7 +43,7 @@ def churn_by_month(leads: DataFrame) -> DataFrame:
 
 
 def monthly_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn_by_month(_leads(spark, tables_dir))
+    return churn_by_month(_leads(spark, tables_dir, "membership", "end_date"))
 
 
 def cohorts(leads: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def cohorts(leads: DataFrame) -> DataFrame:
 
 
 def cohort_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts(_leads(spark, tables_dir))
+    return cohorts(_leads(spark, tables_dir, "created_at", "did_trial", "has_membership"))
 
 
 def trial_gaps(leads: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def trial_gaps(leads: DataFrame) -> DataFrame:
 
 
 def days_to_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trial_gaps(_leads(spark, tables_dir))
+    return trial_gaps(_leads(spark, tables_dir, "source", "created_at", "trial_date"))
 
 
 AGE_BANDS = ((18, "<18"), (25, "18-24"), (35, "25-34"), (45, "35-44"), (55, "45-54"))
@@ -110,7 +110,7 @@ def bands(leads: DataFrame) -> DataFrame:
 
 
 def age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bands(_leads(spark, tables_dir))
+    return bands(_leads(spark, tables_dir, "age", "has_membership"))
 
 
 def followup_list(leads: DataFrame) -> DataFrame:
@@ -121,7 +121,9 @@ def followup_list(leads: DataFrame) -> DataFrame:
 
 
 def trial_followup_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return followup_list(_leads(spark, tables_dir))
+    return followup_list(_leads(
+        spark, tables_dir, "phone_key", "name", "phone", "source", "created_at", "trial_date",
+        "coaches", "did_trial", "relevant", "has_membership", "membership"))
 
 
 def current_members(leads: DataFrame) -> DataFrame:
@@ -130,7 +132,9 @@ def current_members(leads: DataFrame) -> DataFrame:
 
 
 def current_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_members(_leads(spark, tables_dir))
+    return current_members(_leads(
+        spark, tables_dir, "phone_key", "name", "phone", "source",
+        "membership", "source_file", "has_membership"))
 
 
 def coach_by_source(leads: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def coach_by_source(leads: DataFrame) -> DataFrame:
 
 
 def coach_source_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coach_by_source(_leads(spark, tables_dir))
+    return coach_by_source(_leads(spark, tables_dir, "coaches", "source", "did_trial", "membership"))
 
 
 def flag_gaps(leads: DataFrame) -> DataFrame:
@@ -152,7 +156,7 @@ def flag_gaps(leads: DataFrame) -> DataFrame:
 
 
 def member_flag_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flag_gaps(_leads(spark, tables_dir))
+    return flag_gaps(_leads(spark, tables_dir, "phone_key", "has_membership", "membership", "source_file", "name"))
 
 
 def ever_lost(status: Column) -> Column:
@@ -167,7 +171,7 @@ def win_backs(leads: DataFrame) -> DataFrame:
 
 
 def lost_then_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return win_backs(_leads(spark, tables_dir))
+    return win_backs(_leads(spark, tables_dir, "status", "source", "has_membership"))
 
 
 def paid_mix_by_source(leads: DataFrame) -> DataFrame:
@@ -176,7 +180,7 @@ def paid_mix_by_source(leads: DataFrame) -> DataFrame:
 
 
 def membership_mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return paid_mix_by_source(_leads(spark, tables_dir))
+    return paid_mix_by_source(_leads(spark, tables_dir, "source", "membership"))
 
 
 def statuses(leads: DataFrame) -> DataFrame:
@@ -185,7 +189,7 @@ def statuses(leads: DataFrame) -> DataFrame:
 
 
 def status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statuses(_leads(spark, tables_dir))
+    return statuses(_leads(spark, tables_dir, "status", "relevant"))
 
 
 def funnel_by_source(leads: DataFrame) -> DataFrame:
@@ -198,7 +202,7 @@ def funnel_by_source(leads: DataFrame) -> DataFrame:
 
 
 def source_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return funnel_by_source(_leads(spark, tables_dir))
+    return funnel_by_source(_leads(spark, tables_dir, "source", "did_trial", "membership", "has_membership"))
 
 
 def relevance(leads: DataFrame) -> DataFrame:
@@ -210,7 +214,7 @@ def relevance(leads: DataFrame) -> DataFrame:
 
 
 def relevance_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return relevance(_leads(spark, tables_dir))
+    return relevance(_leads(spark, tables_dir, "source", "relevant"))
 
 
 def intake_by_month(leads: DataFrame) -> DataFrame:
@@ -219,7 +223,7 @@ def intake_by_month(leads: DataFrame) -> DataFrame:
 
 
 def monthly_lead_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake_by_month(_leads(spark, tables_dir))
+    return intake_by_month(_leads(spark, tables_dir, "created_at", "source"))
 
 
 def conversion_by_month(leads: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def conversion_by_month(leads: DataFrame) -> DataFrame:
 
 
 def source_conversion_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conversion_by_month(_leads(spark, tables_dir))
+    return conversion_by_month(_leads(spark, tables_dir, "created_at", "source", "membership", "has_membership"))
 
 
 # Over the membership and trial reports ----------------------------------------------------
@@ -305,3 +309,25 @@ def repeat_visits(tables: ReportTables) -> DataFrame:
 
 def repeat_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_visits(read_report_tables(spark, tables_dir))
+
+
+def status_periods(lead_rows: DataFrame) -> DataFrame:
+    """Each lead's status over time: one row per run of export days on which it stayed the same.
+
+    A day's status joins the distinct statuses exported that day, so a key's window holds
+    one row per export day, however many lines the key has.
+    """
+    lines = lead_rows.where(~is_blank("status")).select(
+        suffix_key("phone").alias("phone_key"), F.to_date("exported_at").alias("day"), "status")
+    days = lines.groupBy("phone_key", "day").agg(F.array_join(F.array_sort(F.collect_set("status")), ", ").alias("status"))
+    by_day = Window.partitionBy("phone_key").orderBy("day")
+    changed = ~F.col("status").eqNullSafe(F.lag("status").over(by_day))
+    runs = days.withColumn("_changed", changed.cast("int")).withColumn("_run", F.sum("_changed").over(by_day))
+    periods = runs.groupBy("phone_key", "_run").agg(
+        F.min("day").alias("valid_from"), F.min("status").alias("status"), F.count(F.lit(1)).alias("observations"))
+    next_start = F.lead("valid_from").over(Window.partitionBy("phone_key").orderBy("valid_from"))
+    return periods.select("phone_key", "valid_from", next_start.alias("valid_to"), "status", "observations")
+
+
+def lead_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_periods(read_report_tables(spark, tables_dir).lead_rows)

@@ -152,3 +152,20 @@ SELECT phone_key, count(DISTINCT day) AS trial_days, min(day) AS first_trial, ma
        string_agg(DISTINCT coaches, ', ' ORDER BY coaches) AS coaches
 FROM t GROUP BY phone_key HAVING count(DISTINCT day) >= 2
 """
+
+LEAD_STATUS_HISTORY_SQL = r"""
+WITH days AS (
+  SELECT right(coalesce(phone, 'nan'), 6) AS phone_key, CAST(exported_at AS DATE) AS day,
+         string_agg(DISTINCT status, ', ' ORDER BY status) AS status
+  FROM lead_rows
+  WHERE regexp_matches(status, '[^\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
+  GROUP BY ALL),
+starts AS (
+  SELECT *, row_number() OVER key_days AS n, count(*) OVER (PARTITION BY phone_key) AS last_n,
+         lag(status) OVER key_days AS before
+  FROM days WINDOW key_days AS (PARTITION BY phone_key ORDER BY day))
+SELECT phone_key, day AS valid_from, lead(day) OVER later AS valid_to, status,
+       coalesce(lead(n) OVER later, last_n + 1) - n AS observations
+FROM starts WHERE before IS DISTINCT FROM status
+WINDOW later AS (PARTITION BY phone_key ORDER BY day)
+"""

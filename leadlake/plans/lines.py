@@ -14,7 +14,7 @@ from leadlake.functions.phones import restore_leading_zero, suffix_key
 from leadlake.functions.text import clean_source, default_source
 from leadlake.operators.dedup import latest_expired, latest_trial
 from leadlake.operators.impute import impute_low_age
-from leadlake.plans.leads import consolidate_leads
+from leadlake.plans.leads import consolidate_leads, lead_ages
 from leadlake.sources.snapshot import run_folder, write_table
 from leadlake.sources.tables import LINE_COLUMNS, ReportTables, read_report_tables, report_lines, type_report_lines
 
@@ -133,6 +133,8 @@ def clean_source_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_low_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each lead's consolidated age before and after replacing young ages by the mean."""
-    consolidated = consolidate_leads(read_report_tables(spark, tables_dir)).select("phone_key", "age")
-    out = impute_low_age(consolidated, "age", DEFAULT_RULES.low_age, before_col="age_before", flag_col="imputed")
+    tables = read_report_tables(spark, tables_dir)
+    consolidated = consolidate_leads(tables, columns=["age"])
+    out = impute_low_age(consolidated, "age", DEFAULT_RULES.low_age, before_col="age_before", flag_col="imputed",
+                         mean_of=lead_ages(tables))
     return out.select("phone_key", "age_before", "age", "imputed")

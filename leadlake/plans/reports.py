@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from leadlake.config import FLAG_SET, NONE_MEMBERSHIP, PRESALE, TOTAL
 from leadlake.functions.numbers import percent, round_half_even
-from leadlake.operators.relational import keep_if_any, ranked, share_of_total, with_total_row
+from leadlake.operators.checkpoint import stored
+from leadlake.operators.ordering import with_position
+from leadlake.operators.relational import keep_if_any, share_of_total, with_total_row
 from leadlake.plans.leads import lead_table
 from leadlake.sources.tables import read_report_tables
 
@@ -53,18 +55,20 @@ def _count_if(c: Column) -> Column:
 
 # Grouped counts ------------------------------------------------------------------------
 
-def _source_measures() -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("leads"),
-        _count_if(is_current_member()).alias("members"),
-        _count_if(is_trial_taker()).alias("trials"),
-        _count_if(is_trial_taker() & holds_membership()).alias("trial_members"),
-    ]
+def _measures(*names: str) -> list[Column]:
+    """Counts of leads, current members, trial takers and trial takers holding a membership."""
+    counts = {
+        "leads": F.count(F.lit(1)),
+        "members": _count_if(is_current_member()),
+        "trials": _count_if(is_trial_taker()),
+        "trial_members": _count_if(is_trial_taker() & holds_membership()),
+    }
+    return [counts[n].alias(n) for n in names or counts]
 
 
-def source_counts(leads: DataFrame) -> DataFrame:
-    """Per source: leads, current members, trial takers and trial takers holding a membership."""
-    return leads.groupBy("source").agg(*_source_measures())
+def source_counts(leads: DataFrame, *names: str) -> DataFrame:
+    """The named measures per source."""
+    return leads.groupBy("source").agg(*_measures(*names))
 
 
 def membership_counts(leads: DataFrame) -> DataFrame:
@@ -78,26 +82,23 @@ def coach_counts(leads: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("leads"), F.count("membership").alias("closed")))
 
 
-def overall_counts(leads: DataFrame) -> DataFrame:
-    """One row: trial takers, those holding a membership, and the sum and count of ages."""
-    return leads.agg(
-        _count_if(is_trial_taker()).alias("trials"),
-        _count_if(is_trial_taker() & holds_membership()).alias("trial_members"),
-        F.sum("age").alias("age_sum"),
-        F.count("age").alias("age_n"),
-    )
+def _age_measures() -> list[Column]:
+    return [F.sum("age").alias("age_sum"), F.count("age").alias("age_n")]
 
 
 def funnel_counts(leads: DataFrame) -> dict[str, DataFrame]:
-    """All four groupings of the summary from one grouping-sets aggregation."""
-    g = leads.groupingSets([["source"], ["membership"], ["coaches"], []], "source", "membership", "coaches").agg(
+    """All four groupings of the summary from one grouping-sets aggregation.
+
+    Its few rows are stored, since filters on the grouping would otherwise move below the
+    aggregate and read the lead table once for each section.
+    """
+    g = stored(leads.groupingSets([["source"], ["membership"], ["coaches"], []], "source", "membership", "coaches").agg(
         F.grouping_id().alias("_gid"),
-        *_source_measures(),
+        *_measures(),
         _count_if(is_paid_membership()).alias("paid"),
         F.count("membership").alias("closed"),
-        F.sum("age").alias("age_sum"),
-        F.count("age").alias("age_n"),
-    )
+        *_age_measures(),
+    ))
     # grouping_id bits, highest first: source, membership, coaches (1 = aggregated away).
     return {
         "source": g.where(F.col("_gid") == 0b011).select("source", "leads", "members", "trials", "trial_members"),
@@ -155,18 +156,18 @@ def mean_age_row(overall: DataFrame) -> DataFrame:
 
 def source_share(leads: DataFrame) -> DataFrame:
     """Leads per source and each source's share of all leads, with a total row."""
-    return source_share_rows(source_counts(leads))
+    return source_share_rows(source_counts(leads, "leads"))
 
 
 def source_conversion(leads: DataFrame) -> DataFrame:
     """Per source: leads, current members and the conversion rate, with a total row."""
-    return source_conversion_rows(source_counts(leads))
+    return source_conversion_rows(source_counts(leads, "leads", "members"))
 
 
 def trials_by_source(leads: DataFrame) -> DataFrame:
     """Per source among trial takers: trials, members and the rate, with a total row."""
     takers = leads.where(is_trial_taker())
-    return trials_by_source_rows(source_counts(takers))
+    return trials_by_source_rows(source_counts(takers, "trials", "trial_members"))
 
 
 def membership_mix(leads: DataFrame) -> DataFrame:
@@ -181,12 +182,12 @@ def coach_closures(leads: DataFrame) -> DataFrame:
 
 def trial_conversion(leads: DataFrame) -> DataFrame:
     """One row: trial takers, those holding a membership and the rate."""
-    return trial_conversion_row(overall_counts(leads))
+    return trial_conversion_row(leads.agg(*_measures("trials", "trial_members")))
 
 
 def mean_age(leads: DataFrame) -> DataFrame:
     """One row: the mean of the (already imputed) ages."""
-    return mean_age_row(overall_counts(leads))
+    return mean_age_row(leads.agg(*_age_measures()))
 
 
 def _section(name: str, rows: DataFrame, label: str, n: str | None, converted: str | None,
@@ -199,8 +200,8 @@ def _section(name: str, rows: DataFrame, label: str, n: str | None, converted: s
         F.col(value).cast("double").alias("value"),
         F.col("is_total"),
     )
-    order = [F.col("is_total").asc()] + ([F.col("n").desc()] if by_count and n else []) + [F.col("label").asc()]
-    return ranked(out, order).select(*SUMMARY_COLUMNS)
+    # A section is read by count, largest first, or by label alone.
+    return out.withColumn("_by", -F.col("n") if by_count and n else F.lit(0).cast("bigint"))
 
 
 def summary_report(leads: DataFrame) -> DataFrame:
@@ -222,45 +223,49 @@ def summary_report(leads: DataFrame) -> DataFrame:
         _section("trial_conversion", tc, "label", "trials", "members", "pct"),
         _section("mean_age", ma, "label", None, None, "mean_age"),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return keep_if_any(out, c["overall"]).withColumn("position", F.col("position").cast("int"))
+    out = sections[0].withColumn("_section", F.lit(0))
+    for number, section in enumerate(sections[1:], 1):
+        out = out.unionByName(section.withColumn("_section", F.lit(number)))
+    placed = with_position(keep_if_any(out, c["overall"]), [F.col(o) for o in ("_section", "is_total", "_by", "label")])
+    # One row per section.
+    starts = placed.groupBy("section").agg((F.min("position") - 1).alias("_start"))
+    return (placed.join(F.broadcast(starts), "section")
+            .withColumn("position", (F.col("position") - F.col("_start")).cast("int")).select(*SUMMARY_COLUMNS))
 
 
 # Jobs over a folder of report tables ---------------------------------------------------------
 
-def _leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lead_table(read_report_tables(spark, tables_dir))
+def _leads(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return lead_table(read_report_tables(spark, tables_dir), columns=columns)
 
 
 def source_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return source_share(_leads(spark, tables_dir))
+    return source_share(_leads(spark, tables_dir, "source"))
 
 
 def source_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return source_conversion(_leads(spark, tables_dir))
+    return source_conversion(_leads(spark, tables_dir, "source", "membership", "has_membership"))
 
 
 def trials_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trials_by_source(_leads(spark, tables_dir))
+    return trials_by_source(_leads(spark, tables_dir, "source", "membership", "did_trial"))
 
 
 def membership_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return membership_mix(_leads(spark, tables_dir))
+    return membership_mix(_leads(spark, tables_dir, "membership"))
 
 
 def coach_closures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coach_closures(_leads(spark, tables_dir))
+    return coach_closures(_leads(spark, tables_dir, "coaches", "membership"))
 
 
 def trial_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trial_conversion(_leads(spark, tables_dir))
+    return trial_conversion(_leads(spark, tables_dir, "membership", "did_trial"))
 
 
 def mean_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mean_age(_leads(spark, tables_dir))
+    return mean_age(_leads(spark, tables_dir, "age"))
 
 
 def summary_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary_report(_leads(spark, tables_dir))
+    return summary_report(_leads(spark, tables_dir, "source", "membership", "coaches", "did_trial", "has_membership", "age"))

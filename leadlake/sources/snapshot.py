@@ -71,13 +71,13 @@ def write_snapshot(df: DataFrame, root: str, csv_copy: bool = True) -> str:
     """Store ``df`` as the new current version of the snapshot at ``root``; returns its path.
 
     The version holds the table as Parquet (``data``) and, for interchange, as CSV with a
-    header row in UTF-8 with a byte-order mark (``csv``). The Parquet copy is written last,
-    so a version is complete only when both are.
+    header row in UTF-8 with a byte-order mark (``csv``), taken from the Parquet files so
+    that ``df`` is computed once.
     """
     path = f"{root.rstrip('/')}/{_new_version_name()}"
-    if csv_copy:
-        write_csv(df, f"{path}/csv")
     df.write.mode("errorifexists").parquet(f"{path}/data")
+    if csv_copy:
+        write_csv(df.sparkSession.read.schema(df.schema).parquet(f"{path}/data"), f"{path}/csv")
     return path
 
 

@@ -61,6 +61,22 @@ class ReportTables:
         return replace(self, **{name: fn(name, df) for name, df in self.reports().items()})
 
 
+def _unknown(df: DataFrame) -> dict[str, Column]:
+    """Columns that the rules do not know, as text, by the name that typed lines give them.
+
+    That name is spelled in hexadecimal, so that it clashes with no other and needs no quoting.
+    """
+    return {f"unknown_{c.encode().hex()}": F.col("`" + c.replace("`", "``") + "`").cast(StringType())
+            for c in df.columns if c not in _KNOWN}
+
+
+def unknown_columns(tables: ReportTables) -> dict[str, str]:
+    """Columns of any report that the rules do not know: their names in typed lines and in the report."""
+    fixes = [] if tables.phone_fixes is None else [tables.phone_fixes]
+    return {name: bytes.fromhex(name.removeprefix("unknown_")).decode()
+            for df in [*tables.reports().values(), *fixes] for name in _unknown(df)}
+
+
 def read_report_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> ReportTables:
     """Read ``<tables_dir>/<table>.<fmt>`` for the four report tables and the corrections."""
     base = tables_dir.rstrip("/")
@@ -106,13 +122,12 @@ def type_report_lines(name: str, df: DataFrame, rules: LeadRules = DEFAULT_RULES
     Columns are bound by name; a column the table lacks is a typed null. Phones stay text.
     Dates are read as day/month/year, ages as finite decimals. Each line gets its file's
     report kind and label, its routing flags and its phone key. Columns the library does
-    not know are carried along as text.
+    not know are carried along as text (see ``unknown_columns``).
     """
     if "phone" not in df.columns:
         raise MissingPhoneColumn(f"report table {name!r} has no phone column")
     stem = file_stem("file_path")
     base = report_base(stem)
-    extra = [c for c in df.columns if c not in _KNOWN]
     return df.select(
         F.lit(name).alias("source_table"),
         F.col("line_id").cast("bigint").alias("line_id"),
@@ -131,7 +146,7 @@ def type_report_lines(name: str, df: DataFrame, rules: LeadRules = DEFAULT_RULES
                                              "coaches", "plan", "membership")],
         is_trial_report(base).alias("is_trial"),
         is_expired_report(base).alias("is_expired"),
-        *[F.col(c).cast(StringType()).alias(c) for c in extra],
+        *[column.alias(name) for name, column in _unknown(df).items()],
     )
 
 
@@ -149,7 +164,6 @@ def correction_lines(fixes: DataFrame, rules: LeadRules = DEFAULT_RULES) -> Data
     if "phone" not in fixes.columns:
         raise MissingPhoneColumn("the correction table has no phone column")
     phone = restore_leading_zero(F.col("phone").cast(StringType()))
-    extra = [c for c in fixes.columns if c not in _KNOWN]
     return fixes.select(
         F.lit(PHONE_FIXES).alias("source_table"),
         F.lit(None).cast("bigint").alias("line_id"),
@@ -168,5 +182,5 @@ def correction_lines(fixes: DataFrame, rules: LeadRules = DEFAULT_RULES) -> Data
                                                 "coaches", "plan", "membership")],
         F.lit(False).alias("is_trial"),
         F.lit(False).alias("is_expired"),
-        *[F.col(c).cast(StringType()).alias(c) for c in extra],
+        *[column.alias(name) for name, column in _unknown(fixes).items()],
     )
