@@ -57,9 +57,10 @@ def _decoded_path(col: str) -> F.Column:
     return F.url_decode(F.replace(F.col(col), F.lit("+"), F.lit("%2B")))
 
 
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The header line of every ``*.csv`` file directly inside ``folder``: one row per file."""
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(
+def file_headers(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """The header line of every ``*.csv`` file in ``folder``, and in its subfolders if asked: one row per file."""
+    files = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", subfolders)
+    lines = files.text(folder).select(
         _decoded_path("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"), "value")
     first = lines.where(F.col("_start") == 0).groupBy("file_path").agg(F.min_by("value", "_id").alias("header"))
@@ -85,10 +86,10 @@ def read_csv_group(spark: SparkSession, paths: Sequence[str], headers: Mapping[s
 
 
 def read_report_folder(spark: SparkSession, folder: str, corrections: str | None = None,
-                       headers: Mapping[str, str] = CSV_HEADERS) -> ReportTables:
-    """Report tables from a folder of CSV exports, plus an optional corrections CSV file."""
+                       headers: Mapping[str, str] = CSV_HEADERS, subfolders: bool = False) -> ReportTables:
+    """Report tables from a folder of CSV exports, with its subfolders if asked, plus an optional corrections CSV file."""
     # One small row per file (path, kind, header line): the plan of which files to read together.
-    catalogue = file_headers(spark, folder).collect()
+    catalogue = file_headers(spark, folder, subfolders).collect()
     groups: dict[tuple[str, str], list[str]] = {}
     for row in catalogue:
         groups.setdefault((_table_of(row["base"]), row["header"]), []).append(row["file_path"])
