@@ -9,8 +9,9 @@ of the m pages that have the node,
     importance = 1 - sum(n * ln n) / (sum(n) * ln m)
 
 summed over the features of the node and everything below it: 0 if all pages agree, 1 if no
-two do. Branches that are far less important than the page's best one are removed, and with
-them those whose tag or class names say that they are not part of an article.
+two do. A branch is removed if it and everything below it are far less important than the
+page's best node, and so are branches whose tag or class names say that they are not part of
+an article.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.types import StringType
 
 from leadlake.llm.storage import store
 
-#: A branch goes if its importance is below this share of the page's best branch.
+#: A branch goes if nothing in it reaches this share of the importance of the page's best node.
 LEAST_SHARE = 0.5
 #: With fewer pages that have a node, agreement between them says nothing.
 LEAST_PAGES = 5
@@ -130,20 +131,31 @@ def parse(html: str) -> tuple[list[Block], dict[str, list[str]]]:
 
 
 def _branches(path: str) -> list[str]:
-    """The path's elements from the top down to an article or main element, which stays or goes as a whole."""
-    found, labels = [], path.split("/")[1:]
-    for depth, label in enumerate(labels, 1):
-        found.append("/" + "/".join(labels[:depth]))
-        if label.partition(".")[0] in LANDMARKS:
-            break
-    return found
+    """The path's elements from the top down."""
+    labels = path.split("/")
+    return ["/".join(labels[:depth]) for depth in range(1, len(labels) + 1)]
+
+
+def _whole(branches: list[str]) -> str:
+    """The branch that stays or goes with a block: the article or main element around it, or else its own element."""
+    return next((b for b in branches if b.rpartition("/")[2].partition(".")[0] in LANDMARKS), branches[-1])
 
 
 def main_text(html: str | None, importance: dict[str, float]) -> str:
-    """The page's kept blocks, joined by an empty line; ``importance`` holds its site's nodes (1 if missing)."""
-    blocks = [(block, [importance.get(b, 1.0) for b in _branches(block.path)]) for block in parse(html or "")[0] if not block.framed]
-    least = LEAST_SHARE * max((branches[-1] for _, branches in blocks if branches), default=0.0)
-    return "\n\n".join(block.text for block, branches in blocks if min(branches, default=1.0) >= least)
+    """The page's kept blocks, joined by an empty line; ``importance`` holds its site's nodes.
+
+    A node that is missing there stays, and sets no standard for the others.
+    """
+    blocks = [(block, _branches(block.path)) for block in parse(html or "")[0] if not block.framed]
+    # The most important node at or below each branch: menus in the same body must not take an article with them.
+    most: dict[str, float] = {}
+    for branches in {block.path: branches for block, branches in blocks}.values():
+        below = 0.0
+        for branch in reversed(branches):
+            below = max(below, importance.get(branch, 1.0))
+            most[branch] = max(most.get(branch, 0.0), below)
+    least = LEAST_SHARE * max((importance.get(branch, 0.0) for branch in most), default=0.0)
+    return "\n\n".join(block.text for block, branches in blocks if most[_whole(branches)] >= least)
 
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

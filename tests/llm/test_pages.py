@@ -26,6 +26,15 @@ def test_style_tree_finds_a_frame_without_names(spark):
     assert {tuple(r) for r in found} == {(i, f"Text {i}\n\nMore {i * i}") for i in range(20)}
 
 
+def test_a_large_shared_menu_does_not_take_the_article_with_it(spark):
+    menu = "".join(f"<li>Section {n}</li>" for n in range(40))
+    rows = [(i, f"https://e.example/{i}", f"<html><body><div class=top><ul>{menu}</ul></div><{tag}><h1>Title {i}</h1>"
+             + "".join(f"<p>Text {n} of {i}</p>" for n in range(5)) + f"</{tag}></body></html>", "") for tag in ("article", "div") for i in range(20)]
+    for part in (rows[:20], rows[20:]):
+        found = html_text.extract_main_text(spark.createDataFrame(part, PAGES)).select("page.page_id", "text").collect()
+        assert {tuple(r) for r in found} == {(i, "\n\n".join([f"Title {i}", *[f"Text {n} of {i}" for n in range(5)]])) for i in range(20)}
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     rows = [(i, "https://c.example/", "<nav>Menu</nav><article><p>The only text</p></article>", "") for i in range(12)]
     found = html_text.extract_main_text(spark.createDataFrame(rows, PAGES)).select("text").distinct().collect()
