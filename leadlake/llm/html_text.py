@@ -10,8 +10,12 @@ of the m pages that have the node,
 
 summed over the features of the node and everything below it: 0 if all pages agree, 1 if no
 two do. A branch is removed if it and everything below it are far less important than the
-page's best node, and so are branches whose tag or class names say that they are not part of
-an article.
+page's best node.
+
+Menus and adverts that differ from page to page look like content to the tree. There, tag and
+class names help: a branch named like a part of the frame goes too, unless the branches so
+named hold most of the page's important text, links aside. Layouts often name an article's wrapper after
+the sidebar or widget in it.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
-#: Elements that never hold an article's text. A header inside an article holds its title and stays.
+#: Elements that speak for a part of the frame. A header inside an article holds its title and does not.
 FRAME_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
 #: Words in class, id or role that mark menus, headers, footers, sidebars, notices, adverts, forms and comments.
 FRAME_NAMES = frozenset(
@@ -54,21 +58,25 @@ FRAME_NAMES = frozenset(
     "navigation newsletter notice notices pager pagination popup promo promotion related replies reply respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split())
 LANDMARKS = frozenset(["article", "main"])
+_LANDMARK = re.compile(r"/(?:article|main)(?=[./]|\Z)")
 #: What an opening tag closes, besides an open paragraph: the previous sibling of its kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 
 
 class Block(NamedTuple):
+    """A text, its element's path, how much of it is not links, and the frame words around it, numbered from the outside in."""
+
     path: str
     text: str
-    framed: bool
+    letters: int
+    frames: frozenset[tuple[str, int]]
 
 
 class _Element(NamedTuple):
     tag: str
     path: str
-    framed: bool
+    frames: frozenset[tuple[str, int]]
     landmark: bool
 
 
@@ -76,39 +84,42 @@ def _names(attributes: str) -> list[str]:
     return [name.lower() for found in _NAMES.findall(attributes) for name in "".join(found).split()] if "=" in attributes else []
 
 
-def _says_frame(names: list[str]) -> bool:
-    """Whether a name consists of frame words, as in ``site-footer``; ``has-sidebar`` only tells of another element."""
-    for name in names:
-        words = re.split(r"[^a-z]+", name)
-        if words[0] not in ("has", "with", "no", "without") and not FRAME_NAMES.isdisjoint(words):
-            return True
-    return False
+def _frame_words(names: list[str]) -> set[str]:
+    """The frame words in names, as in ``site-footer``; ``has-sidebar`` only tells of another element."""
+    parts = [re.split(r"[^a-z]+", name) for name in names]
+    return {word for words in parts if words[0] not in ("has", "with", "no", "without") for word in words if word in FRAME_NAMES}
 
 
 def parse(html: str) -> tuple[list[Block], dict[str, list[str]]]:
     """The text blocks of a page in order, and the child elements met under each element path."""
     blocks: list[Block] = []
     layout: dict[str, list[str]] = defaultdict(list)
-    stack = [_Element("", "", False, False)]
+    stack = [_Element("", "", frozenset(), False)]
     pending: list[str] = []
+    in_link, linked = False, 0
 
     def close_block() -> None:
+        nonlocal in_link, linked
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
         if text:
-            blocks.append(Block(stack[-1].path, text, stack[-1].framed))
+            blocks.append(Block(stack[-1].path, text, max(len(text) - linked, 0), stack[-1].frames))
+        in_link, linked = False, 0
 
     position = 0
     for token in _TOKEN.finditer(html):
         pending.append(html[position:token.start()])
+        linked += in_link * len(pending[-1])
         position = token.end()
         if not token["tag"]:
             continue
         tag = token["tag"].lower()
         names = _names(token["attributes"]) if not token["end"] else []
-        if tag in INLINE and not (tag == "span" and _says_frame(names)) and not (token["end"] and stack[-1].tag == tag):
+        if tag in INLINE and not (tag == "span" and _frame_words(names)) and not (token["end"] and stack[-1].tag == tag):
             if tag == "br":
                 pending.append(" ")
+            elif tag == "a":
+                in_link = not token["end"] and "href" in token["attributes"].lower()
             continue
         close_block()
         if token["end"]:
@@ -122,9 +133,14 @@ def parse(html: str) -> tuple[list[Block], dict[str, list[str]]]:
             label = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names} - {""})])
             layout[above.path].append(label)
             landmark = above.landmark or tag in LANDMARKS
-            named = tag not in LANDMARKS and tag not in ("html", "body") and _says_frame(names)
-            framed = above.framed or named or tag in FRAME_TAGS and not (tag == "header" and above.landmark)
-            stack.append(_Element(tag, f"{above.path}/{label}", framed, landmark))
+            words = set() if tag in LANDMARKS or tag in ("html", "body") else _frame_words(names) | ({f"<{tag}>"} if tag in FRAME_TAGS else set())
+            if above.landmark:
+                words -= {"header", "<header>"}
+            frames = above.frames
+            if words:
+                depths = dict(sorted(frames))
+                frames = frames | {(word, depths.get(word, 0) + 1) for word in words}
+            stack.append(_Element(tag, f"{above.path}/{label}", frames, landmark))
     pending.append(html[position:])
     close_block()
     return blocks, layout
@@ -141,12 +157,17 @@ def _whole(branches: list[str]) -> str:
     return next((b for b in branches if b.rpartition("/")[2].partition(".")[0] in LANDMARKS), branches[-1])
 
 
+def _is_title(block: Block, importance: dict[str, float], least: float) -> bool:
+    """Whether it is a main heading that differs from page to page: the page's own title, also in a header."""
+    return block.path.rpartition("/")[2].partition(".")[0] == "h1" and importance.get(block.path, 0.0) >= max(least, LEAST_SHARE)
+
+
 def main_text(html: str | None, importance: dict[str, float]) -> str:
     """The page's kept blocks, joined by an empty line; ``importance`` holds its site's nodes.
 
     A node that is missing there stays, and sets no standard for the others.
     """
-    blocks = [(block, _branches(block.path)) for block in parse(html or "")[0] if not block.framed]
+    blocks = [(block, _branches(block.path)) for block in parse(html or "")[0]]
     # The most important node at or below each branch: menus in the same body must not take an article with them.
     most: dict[str, float] = {}
     for branches in {block.path: branches for block, branches in blocks}.values():
@@ -155,7 +176,15 @@ def main_text(html: str | None, importance: dict[str, float]) -> str:
             below = max(below, importance.get(branch, 1.0))
             most[branch] = max(most.get(branch, 0.0), below)
     least = LEAST_SHARE * max((importance.get(branch, 0.0) for branch in most), default=0.0)
-    return "\n\n".join(block.text for block, branches in blocks if most[_whole(branches)] >= least)
+    kept = [block for block, branches in blocks if most[_whole(branches)] >= least]
+    total, letters = sum(block.letters for block in kept), Counter()
+    for block in kept:
+        letters.update(dict.fromkeys(block.frames, block.letters))
+    # Elements of one word and depth count together, as an article may be spread over many widgets.
+    # Beside an article of its own, a page's footer or menu element is never the article, however short that is.
+    marked = any(not block.frames and _LANDMARK.search(block.path) for block in kept)
+    frames = {(word, depth) for (word, depth), n in letters.items() if 2 * n <= total or marked and word.startswith("<")}
+    return "\n\n".join(block.text for block in kept if frames.isdisjoint(block.frames) or _is_title(block, importance, least))
 
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -35,6 +35,19 @@ def test_a_large_shared_menu_does_not_take_the_article_with_it(spark):
         assert {tuple(r) for r in found} == {(i, "\n\n".join([f"Title {i}", *[f"Text {n} of {i}" for n in range(5)]])) for i in range(20)}
 
 
+def test_names_do_not_remove_the_main_content():
+    text = "A paragraph that is long enough to be the main thing on its page."
+    side = "<div class=sidebar>Other news</div><nav><a href=/>A menu of links that together are longer than the whole text of the page, " + "and more " * 20 + "</a></nav>"
+    wrapped = f"<div class=content-sidebar-wrap><article><header class=entry-header><h1>Title</h1></header><p>{text}</p></article>{side}</div>"
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-{kind}'><div class=elementor-widget-container><p>{t}</p></div></div>"
+                      for kind, t in (("heading", "Title"), ("text", text), ("text", text)))
+    assert html_text.main_text(f"<body>{wrapped}<footer>Us</footer></body>", {}) == f"Title\n\n{text}"
+    assert html_text.main_text(f"<body>{widgets}{side}<footer>Us</footer></body>", {}) == f"Title\n\n{text}\n\n{text}"
+    assert html_text.main_text(f"<body><article>Short</article><footer>{text}</footer></body>", {}) == "Short"
+    titled = f"<body><div class=post><div class=entry-header><h1>Title</h1></div><p>{text}</p></div></body>"
+    assert html_text.main_text(titled, {"/body/div.post/div.entry-header/h1": 1.0}) == f"Title\n\n{text}"
+
+
 def test_copies_of_one_page_keep_their_text(spark):
     rows = [(i, "https://c.example/", "<nav>Menu</nav><article><p>The only text</p></article>", "") for i in range(12)]
     found = html_text.extract_main_text(spark.createDataFrame(rows, PAGES)).select("text").distinct().collect()
