@@ -73,10 +73,15 @@ def log_likelihoods(pieces: Pieces, probability: np.ndarray, words: list[str]) -
         length = found.shape[1]
         forward = np.zeros((length + 1, len(numbers), probability.shape[1]))
         forward[0] = 1
+        scale = np.zeros(forward.shape[1:])
         for start in range(length):
+            # Long words of rare pieces are less likely than the smallest number. Every sum that is still open
+            # is divided by the current one, which is never 0, as each byte is a piece.
+            scale += np.log(forward[start])
+            forward[start + 1:start + PIECE_BYTES] /= forward[start]
             for size in range(min(PIECE_BYTES, length - start)):
-                forward[start + size + 1] += forward[start] * probability[found[:, start, size]]
-        result[numbers] = np.log(forward[length])
+                forward[start + size + 1] += probability[found[:, start, size]]
+        result[numbers] = scale + np.log(forward[length])
     return result
 
 

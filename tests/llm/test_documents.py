@@ -126,6 +126,16 @@ def test_forward_pass_sums_all_segmentations(vocabulary):
     assert np.exp(language.log_likelihoods(pieces, probability, words)) == pytest.approx(np.array([total(b" " + w.encode()) for w in words]))
 
 
+def test_long_words_of_rare_letters_keep_a_likelihood(spark, vocabulary):
+    known = [("the house is on the other side of the street", "en"), ("das haus steht auf der anderen seite", "de")]
+    languages, probability = language.train(docs(spark, [(i, *k) for i, k in enumerate(known * 5)]), vocabulary)
+    # As after far more text, in which these letters never occur.
+    probability = np.where(probability > probability.min(axis=0), probability, probability / 1e4)
+    texts = docs(spark, [(1, "The other house is on the street " + "\U0001d51e" * 24), (2, "\u10d0" * 500)])
+    found = {r.doc_id: r.p for r in texts.select("doc_id", language.prediction(spark, (languages, probability), vocabulary, "text").alias("p")).collect()}
+    assert found[1].lang_pred == "en" and all(0 <= p.score <= 1 for p in found.values())
+
+
 def test_languages_are_told_apart(spark, vocabulary):
     known = [(i, t, lang) for i, (t, lang) in enumerate([("the house is on the other side of the street", "en"), ("das haus steht auf der anderen seite", "de")] * 5)]
     new = docs(spark, [(1, "The other house"), (2, "die andere straße"), (3, None), (4, "12 + 3"), (5, ""), (6, "house " * 50000)])
