@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from leadlake.llm import html_text, language, line_dedup, mixing, neighbours, quality, simhash, tokens, top_k, warc
+from leadlake.llm import (
+    alignment,
+    html_text,
+    language,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    simhash,
+    tokens,
+    top_k,
+    warc,
+    whitening,
+)
+from leadlake.llm.storage import store
 from leadlake.sources.snapshot import run_folder
 
 
@@ -93,3 +108,41 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 nearest others that the permutation index finds."""
     vectors = _read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest_neighbours(vectors, vectors.where(_is_query()), 20).withColumnRenamed("id", "vec_id")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, byte_bpe_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how typical those links are of the corpus."""
+    aligned = alignment.align_tokens(_read(spark, tables_dir, "documents"),
+                                     byte_bpe_path or tokens.default_vocabulary("byte_bpe_50k.json"),
+                                     piece_path or tokens.default_vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    documents = aligned.select("row", F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups",
+                               F.size("links").cast("bigint").alias("n_links"), digest.alias("groups_sha256"))
+    return documents.join(alignment.link_strength(aligned), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding, in 64ths rounded down, projected on the 32 components with the largest variance and scaled to unit variance."""
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))) & (F.size("embedding") > 0)
+    entries = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("bigint") + 1_000_000)
+    vectors = _read(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), entries.alias("vector"))
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    whitened = store(whitening.whiten(vectors, model), "whitened")
+    error = whitening.identity_error(whitened, len(model.variances))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    return (whitened.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document goes as it repeats 100 bytes of an earlier place, and the digest of what stays."""
+    kept = repeats.remove_repeats(_read(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", n_removed.alias("n_removed"),
+                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
