@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, functions as F
 from leadlake.llm.storage import store
 
 LENGTH = 100
-ANCHOR = 40
+ANCHOR = 24
+LETTER = 4  # transforms are read in letters of so many bytes, which takes so many times fewer rounds
 WINDOWS = LENGTH - ANCHOR + 1  # a window has so many substrings, and a piece at most so many windows
 BYTES_AT_ONCE = 1 << 20
-PIECES_PER_TASK = 16_384
-PIECES_PER_SHARD = 4_096
-#: An anchor with more different pieces than a task takes and than this share of all pieces is too
-#: common to be compared in one task; there are fewer than a million of them.
-COMMON_SHARE = 1e-6
+PIECES_PER_TASK = 4_096
+PIECES_PER_SHARD = 1_024
+#: An anchor with more different pieces, and more than a millionth of all, is too common to be compared in one task.
+MOST_VARIANTS = 16_384
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -91,10 +91,10 @@ def _least_of_next(values: np.ndarray, number: int) -> np.ndarray:
     return np.minimum(values[:len(values) - number + width], values[number - width:])
 
 
-def find_pieces(texts: list[bytes], common: np.ndarray) -> pd.DataFrame:
-    """The pieces of some texts: number of the text, ``start`` in it, ``windows``, ``anchor`` and ``content`` hashes.
+def find_pieces(texts: list[bytes], common: np.ndarray | None) -> pd.DataFrame:
+    """The pieces of some texts: number of the ``text``, ``start`` in it, ``windows``, ``anchor`` and ``content`` hashes.
 
-    Pieces whose anchor is ``common`` (sorted) are split into single windows, which are anchors of their own.
+    With ``common`` anchors, only the windows that have one of them, each as a piece and an anchor of its own.
     """
     lengths = np.array([len(t) for t in texts])
     text = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
@@ -105,23 +105,20 @@ def find_pieces(texts: list[bytes], common: np.ndarray) -> pd.DataFrame:
     ranked = hashes.of(np.arange(len(text) - ANCHOR + 1), ANCHOR) >> np.uint64(32) << np.uint64(32)
     anchor_at = (_least_of_next(ranked | np.arange(len(ranked), dtype=np.uint64), WINDOWS) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     window = np.flatnonzero(np.arange(len(anchor_at)) + LENGTH <= np.repeat(ends, lengths)[:len(anchor_at)])
-    anchor_at = anchor_at[window]
-    is_first = np.append(True, anchor_at[1:] != anchor_at[:-1])[:len(window)]
-    if len(common):
-        is_common = np.isin(hashes.of(anchor_at, ANCHOR).view(np.int64), common)
-        is_first |= is_common
-    first = np.flatnonzero(is_first)
-    start, windows = window[first], np.diff(np.append(first, len(window)))
-    anchor, content = hashes.of(anchor_at[first], ANCHOR), hashes.of(start, windows + LENGTH - 1)
-    if len(common):
-        anchor = np.where(is_common[first], content, anchor)
+    if common is None:
+        first = np.flatnonzero(np.diff(anchor_at[window], prepend=-1))
+        start, windows = window[first], np.diff(np.append(first, len(window)))
+    else:
+        start = window[np.isin(hashes.of(anchor_at[window], ANCHOR).view(np.int64), common)]
+        windows = np.ones(len(start), np.int64)
+    content = hashes.of(start, windows + LENGTH - 1).view(np.int64)
     number = np.searchsorted(ends, start, side="right")
-    return pd.DataFrame({"text": number, "start": start - (ends - lengths)[number], "windows": windows,
-                         "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+    return pd.DataFrame({"text": number, "start": start - (ends - lengths)[number], "windows": windows, "content": content,
+                         "anchor": hashes.of(anchor_at[start], ANCHOR).view(np.int64) if common is None else content})
 
 
-def text_pieces(texts: DataFrame, common: np.ndarray) -> DataFrame:
-    """The pieces of all texts, each with the place of its text (``of_text``), stored."""
+def repeated_pieces(texts: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    """The pieces whose anchor occurs more than once, each with the place of its text (``of_text``), stored."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             part = np.cumsum(batch["text"].map(len)) // BYTES_AT_ONCE
@@ -129,53 +126,63 @@ def text_pieces(texts: DataFrame, common: np.ndarray) -> DataFrame:
                 found = find_pieces(rows["text"].tolist(), common)
                 yield found.assign(of_text=rows["place"].to_numpy()[found["text"]]).drop(columns="text")
 
-    return store(texts.select("place", "text").mapInPandas(
-        find, "of_text bigint, start int, windows int, anchor bigint, content bigint"), "text-pieces")
+    # Found again for the join, as storing all pieces would take more room than the texts.
+    pieces = texts.select("place", "text").mapInPandas(find, "of_text bigint, start int, windows int, anchor bigint, content bigint")
+    anchors = store(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    return store(pieces.join(anchors, "anchor"), "repeated-pieces")
 
 
 # Merging Burrows-Wheeler transforms -------------------------------------------------------------
 
+def letters_at(text: np.ndarray) -> np.ndarray:
+    """The letter of ``LETTER`` bytes that begins at each byte of a text, which goes on at its beginning."""
+    return sum(np.roll(text, -i).astype(np.uint32) << np.uint32(8 * (LETTER - 1 - i)) for i in range(LETTER))
+
+
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Where the suffixes of a text start, sorted by their first ``LENGTH`` bytes; the text goes on at its beginning."""
-    rank, known = text.astype(np.int64), 1
+    keys, known = letters_at(text).astype(np.int64), LETTER
     while True:
-        step = min(known, LENGTH - known)
-        keys = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
         order = np.argsort(keys, kind="stable")
-        known += step
         if known == LENGTH:
             return order
+        rank = np.empty(len(text), np.int64)
         rank[order] = np.append(0, np.cumsum(np.diff(keys[order]) != 0))
+        step = min(known, LENGTH - known)
+        keys, known = rank * len(text) + np.roll(rank, -step), known + step
 
 
 def merge_transforms(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the sorted suffixes of several texts, given only each one's Burrows-Wheeler transform.
+    """Interleave the sorted suffixes of several texts, given only each one's Burrows-Wheeler
+    transform: the letters that precede its suffixes, in sorted order.
 
-    Returns the shard of each suffix in the merged order, and how many bytes, ``LENGTH`` at
-    most, it has in common with the suffix before it. An interleaving sorted by the first n
+    Returns the shard of each suffix in the merged order, and how many letters it has in common
+    with the suffix before it, up to ``LENGTH`` bytes. An interleaving sorted by the first n
     letters, stably sorted by the letters that precede its suffixes, is sorted by the first n + 1.
     """
-    letters = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    group, common = np.zeros(len(letters), np.int32), np.full(len(letters), LENGTH)
-    for length in range(LENGTH):
+    alphabet, letters = np.unique(np.concatenate(transforms), return_inverse=True)
+    letters = letters.astype(np.min_scalar_type(len(alphabet)))  # 16 bits sort much faster than more
+    shard = np.repeat(np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms))), [len(t) for t in transforms])
+    group, common = np.zeros(len(letters), np.int32), np.full(len(letters), LENGTH // LETTER)
+    for length in range(LENGTH // LETTER):
         preceding = np.empty_like(letters)
         preceding[np.argsort(shard, kind="stable")] = letters
         order = np.argsort(preceding, kind="stable")
         shard, preceding, group = shard[order], preceding[order], group[order]
         differs = np.append(True, (preceding[1:] != preceding[:-1]) | (group[1:] != group[:-1]))
-        common[differs & (common == LENGTH)] = length
+        common[differs & (common == LENGTH // LETTER)] = length
         group = np.cumsum(differs, dtype=np.int32)
     return shard, common
 
 
-def repeated_windows(pieces: pd.DataFrame) -> np.ndarray:
-    """For each piece (``text, windows, place``), a bit per window that also starts at an earlier place in another piece."""
+def repeated_windows(pieces: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of some pieces (``text, windows, place``) that also start at an earlier place in
+    another piece: number of the piece, offset of the first and number of each run of them."""
     transforms, starts, base = [], [], 0
     for first in range(0, len(pieces), PIECES_PER_SHARD):
         text = np.frombuffer(b"".join(pieces["text"].iloc[first:first + PIECES_PER_SHARD]), np.uint8)
         order = sort_suffixes(text)
-        transforms.append(text[order - 1])
+        transforms.append(letters_at(text)[order - LETTER])
         starts.append(order + base)
         base += len(text)
     shard, common = merge_transforms(transforms)
@@ -188,12 +195,12 @@ def repeated_windows(pieces: pd.DataFrame) -> np.ndarray:
     offset = suffix - begins[piece]
     is_window = offset < pieces["windows"].to_numpy()[piece]
     place = np.where(is_window, pieces["place"].to_numpy()[piece] + offset, np.iinfo(np.int64).max)
-    intervals = np.flatnonzero(common < LENGTH)
+    intervals = np.flatnonzero(common < LENGTH // LETTER)
     earliest = np.repeat(np.minimum.reduceat(place, intervals), np.diff(np.append(intervals, base)))
     repeated = is_window & (place > earliest)
-    bits = np.zeros(len(pieces), np.int64)
-    np.bitwise_or.at(bits, piece[repeated], np.int64(1) << offset[repeated])
-    return bits
+    found = np.sort(piece[repeated] * LENGTH + offset[repeated])
+    first = np.flatnonzero(np.diff(found, prepend=-2) != 1)
+    return *np.divmod(found[first], LENGTH), np.diff(np.append(first, len(found)))
 
 
 # The operator -----------------------------------------------------------------------------------
@@ -208,9 +215,8 @@ def _compare(firsts: DataFrame, texts: DataFrame) -> DataFrame:
 
     def merge(pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.assign(place=pieces["of_text"] + pieces["start"])
-        bits = repeated_windows(pieces)
-        piece, offset = np.nonzero((bits[:, None] >> np.arange(WINDOWS)) & 1)
-        return pd.DataFrame({"of_text": pieces["of_text"].to_numpy()[piece], "start": pieces["start"].to_numpy()[piece] + offset, "windows": 1})
+        piece, offset, windows = repeated_windows(pieces)
+        return pd.DataFrame({"of_text": pieces["of_text"].to_numpy()[piece], "start": pieces["start"].to_numpy()[piece] + offset, "windows": windows})
 
     tasks = max(1, math.ceil(firsts.count() / PIECES_PER_TASK))
     by_text = firsts.groupBy("of_text").agg(F.collect_list(F.struct(
@@ -220,33 +226,30 @@ def _compare(firsts: DataFrame, texts: DataFrame) -> DataFrame:
             .groupBy("task").applyInPandas(merge, "of_text bigint, start int, windows int"))
 
 
-def _distinct_pieces(pieces: DataFrame) -> DataFrame:
+def _first_places(pieces: DataFrame) -> DataFrame:
     place = F.col("of_text") + F.col("start")
-    return store(pieces.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first")), "distinct-pieces")
+    return pieces.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("first"))
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """``of_text, start, windows``: from ``start`` on, so many strings of ``LENGTH`` bytes that start earlier, too."""
-    pieces = text_pieces(texts, np.zeros(0, np.int64))
-    distinct = _distinct_pieces(pieces)
-    total = pieces.count()
-    variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-    too_common = variants.where(F.col("variants") > max(PIECES_PER_TASK, total * COMMON_SHARE)).select("anchor").toPandas()["anchor"]
-    if len(too_common):
-        pieces = text_pieces(texts, np.sort(too_common.to_numpy()))
-        distinct = _distinct_pieces(pieces)
-        variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-
-    marked = store(distinct.join(variants, "anchor", "left").where("n > 1 OR variants > 1")
-                   .select("anchor", "content", "n", "first", F.col("variants").isNotNull().alias("varies")), "repeated-pieces")
-    # Only so many pieces can make up a millionth of all; no other one can burden a task of the join.
-    is_frequent = F.col("n") >= F.greatest(F.lit(2), F.lit(total * COMMON_SHARE * 10))
-    key = ["anchor", "content"]
-    found = (pieces.join(F.broadcast(marked.where(is_frequent)), key)
-             .unionByName(pieces.join(marked.where(~is_frequent), key)))
+    pieces = repeated_pieces(texts)
+    firsts = store(_first_places(pieces), "first-places")
+    variants = firsts.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
+    is_common = F.col("variants") > max(MOST_VARIANTS, pieces.count() // 1_000_000)
+    common = variants.where(is_common).select("anchor").toPandas()["anchor"].to_numpy()
+
     is_first = F.col("of_text") + F.col("start") == F.col("first")
-    found = store(found.withColumn("is_first", is_first).where("varies OR NOT is_first").drop("n", "first", "varies"), "found-pieces")
-    return found.where("NOT is_first").select("of_text", "start", "windows").unionByName(_compare(found.where("is_first"), texts))
+    marked = firsts.join(variants.where(~is_common), "anchor", "left").where("n > 1 OR variants > 1")
+    found = store(pieces.join(marked, ["anchor", "content"]).withColumn("is_first", is_first).where("variants > 1 OR NOT is_first")
+                  .select("of_text", "start", "windows", "anchor", "is_first"), "found-pieces")
+    strings = ["of_text", "start", "windows"]
+    repeated = found.where("NOT is_first").select(strings).unionByName(_compare(found.where("is_first"), texts))
+    if len(common):
+        windows = repeated_pieces(texts, common)
+        later = windows.join(_first_places(windows), ["anchor", "content"]).where(~is_first)
+        repeated = repeated.unionByName(later.select(strings))
+    return repeated
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

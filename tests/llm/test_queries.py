@@ -61,7 +61,7 @@ def test_repeated_strings_go_as_by_brute_force(spark, tables):
 
 
 def test_common_anchors_are_split_without_changing_the_result(spark, tables, monkeypatch):
-    monkeypatch.setattr(repeats, "PIECES_PER_TASK", 4)
+    monkeypatch.setattr(repeats, "MOST_VARIANTS", 4)
     texts = _repeating_texts()
     found = queries.remove_repeated_strings(spark, tables(documents=_documents(enumerate(texts)))).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == dict(enumerate(_without_repeats(texts)))
@@ -79,10 +79,10 @@ def test_merged_transforms_equal_one_sort():
     rng = np.random.default_rng(5)
     shards = [rng.integers(97, 99, n).astype(np.uint8) for n in (300, 120, 7)]
     orders = [repeats.sort_suffixes(s) for s in shards]
-    shard, common = repeats.merge_transforms([s[o - 1] for s, o in zip(shards, orders)])
+    shard, common = repeats.merge_transforms([repeats.letters_at(s)[o - repeats.LETTER] for s, o in zip(shards, orders)])
     strings = sorted((bytes(np.resize(np.roll(s, -i), repeats.LENGTH)), n) for n, s in enumerate(shards) for i in range(len(s)))
     assert shard.tolist() == [n for _, n in strings]
-    shared = [len(os.path.commonprefix([a, b])) for (a, _), (b, _) in zip(strings, strings[1:])]
+    shared = [len(os.path.commonprefix([a, b])) // repeats.LETTER for (a, _), (b, _) in zip(strings, strings[1:])]
     assert common.tolist() == [0, *shared]
 
 
