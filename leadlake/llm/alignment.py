@@ -154,7 +154,7 @@ def align_tokens(docs: DataFrame, byte_bpe_path: str, piece_path: str, id_column
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     aligned = rows.mapInPandas(align, f"id {id_type}, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>")
-    return store(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+    return store(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", "zstd")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:

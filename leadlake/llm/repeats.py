@@ -55,7 +55,7 @@ def place_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text"), F.col("_row")]
     id_type = rows.schema["id"].dataType.simpleString()
     return store(rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-                 .select("id", "text").mapInPandas(number, f"id {id_type}, text binary, place bigint"), "placed-texts")
+                 .select("id", "text").mapInPandas(number, f"id {id_type}, text binary, place bigint"), "placed-texts", "zstd")
 
 
 @lru_cache(maxsize=4)
@@ -126,8 +126,9 @@ def repeated_pieces(texts: DataFrame, common: np.ndarray | None = None) -> DataF
                 found = find_pieces(rows["text"].tolist(), common)
                 yield found.assign(of_text=rows["place"].to_numpy()[found["text"]]).drop(columns="text")
 
-    # Found again for the join, as storing all pieces would take more room than the texts.
     pieces = texts.select("place", "text").mapInPandas(find, "of_text bigint, start int, windows int, anchor bigint, content bigint")
+    if common is not None:
+        pieces = store(pieces, "common-windows")  # few; all pieces would take more room than the texts, and are found again instead
     anchors = store(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     return store(pieces.join(anchors, "anchor"), "repeated-pieces")
 
@@ -209,9 +210,9 @@ def _compare(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """``of_text, start, windows`` of what repeats another piece's string, from the first places of different pieces around one anchor."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for place, text, pieces in zip(batch["place"], batch["text"], batch["pieces"]):
-                yield pd.DataFrame([(p["task"], place, p["start"], p["windows"], text[p["start"]:p["start"] + p["windows"] + LENGTH - 1])
-                                    for p in pieces], columns=["task", "of_text", "start", "windows", "text"])
+            yield pd.DataFrame([(p["task"], place, p["start"], p["windows"], text[p["start"]:p["start"] + p["windows"] + LENGTH - 1])
+                                for place, text, pieces in zip(batch["place"], batch["text"], batch["pieces"]) for p in pieces],
+                               columns=["task", "of_text", "start", "windows", "text"])
 
     def merge(pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.assign(place=pieces["of_text"] + pieces["start"])

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from leadlake.sources.snapshot import run_folder
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and return it as read back.
 
     Later reads start from the files, so a lost executor costs no recomputation, and the
     planner knows the table's size when it chooses between broadcast and shuffle joins.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
