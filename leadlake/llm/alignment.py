@@ -12,7 +12,7 @@ tells how well they correspond.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -20,12 +20,13 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
 from leadlake.llm.storage import store
+from leadlake.llm.tokens import PATTERN
 
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 #: A pair of ids is frequent if it makes up at least this share of all links, so there are at most 250,000.
 FREQUENT_SHARE = 1 / 250_000
 ID_BITS = 32
@@ -52,12 +53,15 @@ class _Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _byte_tokenizer(definition: str) -> tuple[Tokenizer, _Vocabulary]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    tokenizer, byte = Tokenizer.from_str(definition), _byte_of_letter()
-    tokenizer.encode_special_tokens = True
-    size = tokenizer.get_vocab_size()
-    return tokenizer, _Vocabulary([bytes(byte.get(c, 0) for c in tokenizer.id_to_token(i)) for i in range(size)])
+def _byte_tokenizer(definition: str) -> tuple[tiktoken.Encoding, _Vocabulary]:
+    """Byte-level BPE merges the pair that makes the token with the smallest id first, as ids follow the order of merges."""
+    byte, definition = _byte_of_letter(), json.loads(definition)
+    special = {token["content"] for token in definition["added_tokens"]}
+    ids = {bytes(byte[c] for c in token): i for token, i in definition["model"]["vocab"].items() if token not in special}
+    tokens = [b""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        tokens[i] = token
+    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={}), _Vocabulary(tokens)
 
 
 @lru_cache(maxsize=2)
@@ -95,7 +99,7 @@ def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
 def _align(texts: list[str], a_definition: str, b_model: bytes) -> pd.DataFrame:
     """One row per text; see ``align_tokens``."""
     (a_tokenizer, a), (b_tokenizer, b) = _byte_tokenizer(a_definition), _piece_tokenizer(b_model)
-    a_ids = [e.ids for e in a_tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    a_ids = [a_tokenizer.encode_ordinary(" " + t) for t in texts]
     b_ids = b_tokenizer.encode(texts, num_threads=1)
     whole = [(" " + t).encode() for t in texts]
     usable = [bool(t) and a.spell(x) == w == b.spell(y) for t, w, x, y in zip(texts, whole, a_ids, b_ids)]
@@ -146,10 +150,14 @@ def align_tokens(docs: DataFrame, byte_bpe_path: str, piece_path: str, id_column
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].fillna("")
-            part = np.array(list(accumulate(texts.str.len()))) // CHARS_AT_ONCE
-            for _, rows in texts.groupby(part):
-                yield pd.concat([batch.loc[rows.index, ["id"]], _align(rows.tolist(), *models.value).set_index(rows.index)], axis=1)
+            # Copies of a text in a batch are aligned once.
+            copy_of, texts = pd.factorize(batch["text"].fillna(""))
+            part = np.array(list(accumulate(map(len, texts)))) // CHARS_AT_ONCE
+            for number in np.unique(part):
+                low, high = np.searchsorted(part, [number, number + 1])
+                copies = np.flatnonzero((copy_of >= low) & (copy_of < high))
+                found = _align(list(texts[low:high]), *models.value).take(copy_of[copies] - low).reset_index(drop=True)
+                yield found.assign(id=batch["id"].to_numpy()[copies])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
