@@ -86,19 +86,21 @@ def _age_measures() -> list[Column]:
     return [F.sum("age").alias("age_sum"), F.count("age").alias("age_n")]
 
 
-def funnel_counts(leads: DataFrame) -> dict[str, DataFrame]:
-    """All four groupings of the summary from one grouping-sets aggregation.
-
-    Its few rows are stored, since filters on the grouping would otherwise move below the
-    aggregate and read the lead table once for each section.
-    """
-    g = stored(leads.groupingSets([["source"], ["membership"], ["coaches"], []], "source", "membership", "coaches").agg(
+def funnel_groups(leads: DataFrame, *more: Column) -> DataFrame:
+    """All four groupings of the summary from one grouping-sets aggregation. Every measure is a
+    count or a sum, so the groups of two sets of leads can be added up."""
+    return leads.groupingSets([["source"], ["membership"], ["coaches"], []], "source", "membership", "coaches").agg(
         F.grouping_id().alias("_gid"),
         *_measures(),
         _count_if(is_paid_membership()).alias("paid"),
         F.count("membership").alias("closed"),
         *_age_measures(),
-    ))
+        *more,
+    )
+
+
+def funnel_counts(g: DataFrame) -> dict[str, DataFrame]:
+    """The groupings of ``funnel_groups`` one by one."""
     # grouping_id bits, highest first: source, membership, coaches (1 = aggregated away).
     return {
         "source": g.where(F.col("_gid") == 0b011).select("source", "leads", "members", "trials", "trial_members"),
@@ -209,7 +211,14 @@ def summary_report(leads: DataFrame) -> DataFrame:
 
     No rows at all when there are no leads.
     """
-    c = funnel_counts(leads)
+    # The few groups are stored, since filters on the grouping would otherwise move below the
+    # aggregate and read the lead table once for each section.
+    return summary_of_groups(stored(funnel_groups(leads)))
+
+
+def summary_of_groups(groups: DataFrame) -> DataFrame:
+    """The summary from the groups of ``funnel_groups``."""
+    c = funnel_counts(groups)
     single = F.lit(False).alias("is_total")
     tc = trial_conversion_row(c["overall"]).select("*", F.lit(None).cast("string").alias("label"), single)
     ma = mean_age_row(c["overall"]).select("*", F.lit(None).cast("string").alias("label"), single)

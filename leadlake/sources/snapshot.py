@@ -49,6 +49,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in an existing folder."""
+    p, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete versions under a snapshot root, oldest first."""
     p, fs = _fs(spark, root)
