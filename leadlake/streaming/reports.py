@@ -59,7 +59,7 @@ def all_line_streams(spark: SparkSession, landing: str, tables: Sequence[str] =
     streams = [line_stream(spark, landing, t, max_files, rules) for t in tables]
     out = streams[0]
     for s in streams[1:]:
-        out = out.unionByName(s)
+        out = out.unionByName(s, allowMissingColumns=True)
     return out
 
 
