@@ -27,7 +27,9 @@ PIECE_BYTES = 8
 WORD_CHARS = 24
 TEXTS_AT_ONCE = 500
 WORDS_REMEMBERED = 400_000
-_WORD = re.compile(rf"[^\W\d_]{{1,{WORD_CHARS}}}")
+#: Word characters that are numbers but not decimal digits, such as a half, which are no letters either.
+_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]{{1,{WORD_CHARS}}}")
 
 
 class Pieces:

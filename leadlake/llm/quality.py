@@ -166,13 +166,13 @@ def perplexity(model: tuple, text: Column | str) -> Column:
     return F.nanvl(score(text), F.lit(None).cast("double"))
 
 
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25, id_column: str = "doc_id",
+def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, id_column: str = "doc_id",
              text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """``id, language, perplexity, threshold, is_good`` of every row of ``docs``.
 
     ``trusted`` has the ids of documents whose text is known to be good; four fifths of them,
-    by a hash of the id, train the model, and the others set the limits: ``slack`` times the
-    ``quantile`` of their perplexities in each language. A language without such documents,
+    by a hash of the id, train the model, and the others set the limits: the ``quantile`` of
+    their perplexities in each language. A language without such documents,
     null among them, takes the largest limit of all. A text that is null or blank has a null
     perplexity and is not good. Without any trusted text nothing can be told, and all other
     texts are good. Repeated rows are judged alike; an empty table gives an empty result.
@@ -184,7 +184,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack:
     known = rows.select("id", "text").where(~held_out).hint("merge").join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
     scored = store(rows.select("id", "language", perplexity(train(known), "text").alias("perplexity")), "perplexities")
     limits = (scored.where(held_out).join(ids, F.col("id") == F.col("trusted_id"), "left_semi").groupBy("language")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")))
+              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
     largest = limits.agg(F.max("limit").alias("largest"))
     named = limits.withColumnRenamed("language", "of_language")
     return (scored.join(named, F.col("language") == F.col("of_language"), "left").crossJoin(F.broadcast(largest))

@@ -62,8 +62,8 @@ def stitch(chunks: list[str], boundaries: list[list[int]], step: int) -> list[st
     """Cut the text behind overlapping ``chunks`` (one every ``step`` characters) at true piece ends.
 
     ``boundaries`` are those found in each chunk on its own. From one chunk to the next, the
-    text is cut at the first boundary that both have; from there on the next chunk's are
-    true. If they share none (a piece is longer than the overlap), the text is split again
+    text is cut at the first boundary that both have and that doesn't follow white space, which
+    is split by what comes after it; from there on the next chunk's are true. If they share none (a piece is longer than the overlap), the text is split again
     from the last true boundary on.
     """
     text = "".join(chunk[:step] for chunk in chunks[:-1]) + chunks[-1]
@@ -74,7 +74,7 @@ def stitch(chunks: list[str], boundaries: list[list[int]], step: int) -> list[st
         known = {end for end in true if end + LOOK_AHEAD < reach}
         own = [begin + end for end in boundaries[number]]
         reach = begin + len(chunks[number])
-        meeting = next((end for end in own if end in known), None)
+        meeting = next((end for end in own if end in known and not text[end - 1].isspace()), None)
         if meeting is None:
             last = max(known, default=cuts[-1])
             true = [last + end for end in _boundaries(text[last:reach])]

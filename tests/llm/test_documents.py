@@ -150,15 +150,35 @@ def test_languages_are_told_apart(spark, vocabulary):
 def test_model_is_a_distribution_and_rejects_noise(spark):
     rng = np.random.default_rng(5)
     words = ["river", "stone", "light", "under", "early", "garden", "a", "the"]
-    good = [(i, " ".join(rng.choice(words, 60)), "en" if i % 2 else None) for i in range(80)]
-    bad = [(100, "}{#~ " * 40, "en"), (101, None, "en"), (102, " ", "en"), (103, "".join(rng.choice(list("qxzjkvw"), 300)), "xx")]
+    good = [(i, " ".join(rng.choice(words, 60)), "en" if i % 2 else None) for i in range(400)]
+    bad = [(1000, "}{#~ " * 40, "en"), (1001, None, "en"), (1002, " ", "en"), (1003, "".join(rng.choice(list("qxzjkvw"), 300)), "xx")]
     table = docs(spark, good + bad)
-    trusted = table.where("doc_id < 60").select("doc_id")
+    trusted = table.where("doc_id < 300").select("doc_id")
     found = {r.id: r for r in quality.classify(table, trusted).collect()}
-    assert all(found[i].is_good for i in range(80)) and not any(found[i].is_good for i in range(100, 104))
+    assert not any(found[i].is_good for i in range(1000, 1004))
+    held_out = {r.doc_id for r in trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(quality.HELD_OUT)) == 0).collect()}
+    limit = max(found[i].perplexity for i in held_out if i % 2)  # the 99% quantile of so few is the largest
+    assert all(found[i].threshold == limit and found[i].is_good == (found[i].perplexity <= limit) for i in range(1, 400, 2))
+    assert all(found[i].is_good for i in held_out) and sum(found[i].is_good for i in range(400)) > 360
     grams = spark.createDataFrame([(g, n) for g, n in Counter(["\n\n\n\na", "\n\n\nab", "\n\nabc", "\nabca", "abcab", "bcabc", "\n\n\n\na"]).items()], "gram string, n bigint")
     model = [r for r in quality.kneser_ney(grams).collect() if r.size == 1 and not r.is_weight]
     unseen = [r for r in quality.kneser_ney(grams).collect() if r.size == 0][0]
     assert sum(np.exp(r.value) for r in model) + np.exp(unseen.value) / (len(model) + 1) == pytest.approx(1)
-    assert quality.classify(table, trusted.limit(0)).where("is_good").count() == 82
+    assert quality.classify(table, trusted.limit(0)).where("is_good").count() == 402
     assert quality.classify(table.limit(0), trusted).count() == 0
+
+
+def test_long_texts_with_white_space_get_the_same_ids(monkeypatch):
+    rng = np.random.default_rng(8)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding = tokens._encoding(tokens.read_ranks(path))
+    for _ in range(300):
+        text = "".join(rng.choice(["\n", " ", "\n\n", "\t", "a", "bc", "'ll", "7", "é!"], 120))
+        chunks = [text[i:i + 24] for i in range(0, len(text), 16)]
+        parts = tokens.stitch(chunks, [tokens._boundaries(c) for c in chunks], 16)
+        assert "".join(parts) == text
+        assert [i for part in parts for i in encoding.encode_ordinary(part)] == encoding.encode_ordinary(text)
+
+
+def test_numerals_are_no_letters():
+    assert language._WORD.findall("½ ² 3 Ⅷ x² ªb 四 _") == ["x", "ªb", "四"]
