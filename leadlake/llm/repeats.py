@@ -130,7 +130,7 @@ def repeated_pieces(texts: DataFrame, common: np.ndarray | None = None) -> DataF
     if common is not None:
         pieces = store(pieces, "common-windows")  # few; all pieces would take more room than the texts, and are found again instead
     anchors = store(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
-    return store(pieces.join(anchors, "anchor"), "repeated-pieces")
+    return store(pieces.join(anchors, "anchor"), "repeated-pieces", "zstd")
 
 
 # Merging Burrows-Wheeler transforms -------------------------------------------------------------
@@ -235,7 +235,7 @@ def _first_places(pieces: DataFrame) -> DataFrame:
 def repeated_strings(texts: DataFrame) -> DataFrame:
     """``of_text, start, windows``: from ``start`` on, so many strings of ``LENGTH`` bytes that start earlier, too."""
     pieces = repeated_pieces(texts)
-    firsts = store(_first_places(pieces), "first-places")
+    firsts = store(_first_places(pieces), "first-places", "zstd")
     variants = firsts.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     is_common = F.col("variants") > max(MOST_VARIANTS, pieces.count() // 1_000_000)
     common = variants.where(is_common).select("anchor").toPandas()["anchor"].to_numpy()
@@ -243,7 +243,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     is_first = F.col("of_text") + F.col("start") == F.col("first")
     marked = firsts.join(variants.where(~is_common), "anchor", "left").where("n > 1 OR variants > 1")
     found = store(pieces.join(marked, ["anchor", "content"]).withColumn("is_first", is_first).where("variants > 1 OR NOT is_first")
-                  .select("of_text", "start", "windows", "anchor", "is_first"), "found-pieces")
+                  .select("of_text", "start", "windows", "anchor", "is_first"), "found-pieces", "zstd")
     strings = ["of_text", "start", "windows"]
     repeated = found.where("NOT is_first").select(strings).unionByName(_compare(found.where("is_first"), texts))
     if len(common):
