@@ -79,7 +79,8 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
     uniform = (F.pmod(F.xxhash64(F.lit("mix"), id_column, text_column), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = store(
         docs.select(F.col(source_column).alias("source"), F.xxhash64(id_column, text_column).alias("draw"),
-                    F.col(id_column).alias("id"), size.cast("bigint").alias("size"), (-F.log(uniform) / quality).alias("key")),
+                    F.col(id_column).alias("id"), size.cast("bigint").alias("size"), (-F.log(uniform) / quality).alias("key"),
+                    F.monotonically_increasing_id().alias("row")),
         "mix-keys")
     bins = max(1, math.ceil(keyed.count() / DOCUMENTS_PER_BIN))
     # exp(-key) lies in (0, 1) and falls as the key grows, so bins follow key order.
@@ -98,15 +99,15 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: Sequenc
         binned.withColumn("running", F.sum("size").over(in_bin))
         .join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("of_bin")))
         .withColumns({"is_drawn": F.col("bin_start") + F.col("running") <= budget, "epochs": epochs.cast("int")})
-        .select("id", "draw", "source", "size", "source_size", "target", "epochs", "is_drawn"), "mix-drawn")
+        .select("id", "draw", "row", "source", "size", "source_size", "target", "epochs", "is_drawn"), "mix-drawn")
     gaps = drawn.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * (F.col("epochs") + F.col("is_drawn").cast("int")))).alias("gap"))
     left = drawn.where("NOT is_drawn").alias("d").join(gaps.alias("g"), F.col("d.source").eqNullSafe(F.col("g.source")))
     misses = F.abs(F.col("gap") - F.col("size"))
-    closing = (left.where(misses < F.col("gap")).groupBy("d.source").agg(F.min(F.struct(misses, "draw", "id")).alias("closes"))
-               .select(F.col("source").alias("of_source"), "closes.draw", "closes.id"))
-    closes = (F.col("d.draw") == F.col("c.draw")) & F.col("d.id").eqNullSafe(F.col("c.id")) & F.col("d.source").eqNullSafe(F.col("of_source"))
-    taken_again = (F.col("is_drawn") | F.col("c.draw").isNotNull()).cast("int")
-    return (drawn.alias("d").join(closing.alias("c"), closes, "left").withColumn("repeats", F.col("epochs") + taken_again)
+    # Of rows that repeat exactly, one closes the source.
+    closing = (left.where(misses < F.col("gap")).groupBy("d.source").agg(F.min(F.struct(misses, "draw", "id", "row")).alias("closes"))
+               .select("closes.row"))
+    taken_again = (F.col("is_drawn") | F.col("c.row").isNotNull()).cast("int")
+    return (drawn.alias("d").join(closing.alias("c"), F.col("d.row") == F.col("c.row"), "left").withColumn("repeats", F.col("epochs") + taken_again)
             .select("d.id", "d.draw", "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken")))
 
 

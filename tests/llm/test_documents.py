@@ -182,3 +182,10 @@ def test_long_texts_with_white_space_get_the_same_ids(monkeypatch):
 
 def test_numerals_are_no_letters():
     assert language._WORD.findall("½ ² 3 Ⅷ x² ªb 四 _") == ["x", "ªb", "四"]
+
+
+def test_copies_of_one_document_meet_the_target(spark):
+    table = docs(spark, [(1, "seven words that are all the same", "en", "a")] * 200 + [(2, "two words", "en", "b")] * 300)
+    found = mixing.mix_sources(table, mixing.word_count(F.col("text")), F.lit(1.0)).toPandas()
+    by_source = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"), size=("size", "max"))
+    assert len(found) == 500 and ((by_source["target"] - by_source["taken"]).abs() < by_source["size"]).all()
