@@ -19,19 +19,19 @@ def select_if_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_total_row(groups: DataFrame, label_col: str, sums: Sequence[str],
                    extra: Mapping[str, Column] | None = None, label: str = TOTAL,
-                   extra_aggs: Mapping[str, Column] | None = None) -> DataFrame:
+                   extra_aggs: Mapping[str, Column] | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Append one total row that sums the count columns, with an ``is_total`` flag.
 
     The total row exists even when there are no groups (its sums are then 0), unlike
-    ``rollup``. ``extra`` gives further total-row columns as expressions over the sums;
+    ``rollup``. With ``within`` there is one for each of its values that has a group. ``extra`` gives further total-row columns as expressions over the sums;
     ``extra_aggs`` gives total-row columns as aggregates over the group rows.
     The group rows are small (one per group value), so summing them is cheap.
     """
     extra = dict(extra or {})
     extra_aggs = dict(extra_aggs or {})
-    totals = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums],
-                        *[e.alias(n) for n, e in extra_aggs.items()])
-    totals = totals.select(F.lit(label).alias(label_col), *sums, *[e.alias(n) for n, e in extra.items()],
+    totals = groups.groupBy(*within).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums],
+                                         *[e.alias(n) for n, e in extra_aggs.items()])
+    totals = totals.select(*within, F.lit(label).alias(label_col), *sums, *[e.alias(n) for n, e in extra.items()],
                            *extra_aggs, F.lit(True).alias("is_total"))
     rows = groups.withColumn("is_total", F.lit(False))
     return rows.unionByName(totals, allowMissingColumns=True).select(*rows.columns)

@@ -56,11 +56,14 @@ _BUILT_FROM = {"phone_key": (), "membership": ("plan", "membership"), "relevant"
 
 def kept_report_lines(tables: ReportTables, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
     """Typed report lines after the per-file dedup of trial and expired-membership files."""
-    lines = report_lines(tables, rules)
+    return drop_unkeyed(one_line_per_file(report_lines(tables, rules), rules), rules)
+
+
+def one_line_per_file(lines: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
+    """Reduce the lines of trial and expired-membership files to one per file and key."""
     routed = lines.where(F.col("source_table").isin(*ROUTED_TABLES))
     plain = lines.where(~F.col("source_table").isin(*ROUTED_TABLES))
-    kept = plain.unionByName(dedup_routed_lines(routed, rules=rules))
-    return drop_unkeyed(kept, rules)
+    return plain.unionByName(dedup_routed_lines(routed, rules=rules))
 
 
 def drop_unkeyed(lines: DataFrame, rules: LeadRules) -> DataFrame:

@@ -11,10 +11,15 @@ The reports count "members" in four different ways, kept as the studio reads the
 * trials by source and trial conversion: membership set and not "none" (presale counts);
 * membership mix: membership set and neither "none" nor presale;
 * coach closures: membership set, any value.
+
+Functions that take ``within`` make the report anew for each value of those columns, such as
+an export folder; the counts they are given must have the columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from leadlake.config import FLAG_SET, NONE_MEMBERSHIP, PRESALE, TOTAL
@@ -86,10 +91,11 @@ def _age_measures() -> list[Column]:
     return [F.sum("age").alias("age_sum"), F.count("age").alias("age_n")]
 
 
-def funnel_groups(leads: DataFrame, *more: Column) -> DataFrame:
+def funnel_groups(leads: DataFrame, *more: Column, within: Sequence[str] = ()) -> DataFrame:
     """All four groupings of the summary from one grouping-sets aggregation. Every measure is a
     count or a sum, so the groups of two sets of leads can be added up."""
-    return leads.groupingSets([["source"], ["membership"], ["coaches"], []], "source", "membership", "coaches").agg(
+    sets = [[*within, *by] for by in (["source"], ["membership"], ["coaches"], [])]
+    return leads.groupingSets(sets, *within, "source", "membership", "coaches").agg(
         F.grouping_id().alias("_gid"),
         *_measures(),
         _count_if(is_paid_membership()).alias("paid"),
@@ -99,59 +105,71 @@ def funnel_groups(leads: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def funnel_counts(g: DataFrame) -> dict[str, DataFrame]:
-    """The groupings of ``funnel_groups`` one by one."""
+def funnel_counts(g: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The groupings of ``funnel_groups`` one by one.
+
+    Leads without a paid membership or without a coach count as a group of zero, so that each
+    report has its total row.
+    """
+    def coached(c: str) -> Column:
+        return F.when(F.col("coaches").isNotNull(), F.col(c)).otherwise(0).cast("bigint").alias(c)
+
     # grouping_id bits, highest first: source, membership, coaches (1 = aggregated away).
     return {
-        "source": g.where(F.col("_gid") == 0b011).select("source", "leads", "members", "trials", "trial_members"),
-        "membership": g.where((F.col("_gid") == 0b101) & (F.col("paid") > 0))
-                       .select("membership", F.col("paid").alias("members")),
-        "coaches": g.where((F.col("_gid") == 0b110) & F.col("coaches").isNotNull())
-                    .select("coaches", "leads", "closed"),
-        "overall": g.where(F.col("_gid") == 0b111).select("trials", "trial_members", "age_sum", "age_n"),
+        "source": g.where(F.col("_gid") == 0b011).select(*within, "source", "leads", "members", "trials", "trial_members"),
+        "membership": g.where(F.col("_gid") == 0b101).select(*within, "membership", F.col("paid").alias("members")),
+        "coaches": g.where(F.col("_gid") == 0b110).select(*within, "coaches", coached("leads"), coached("closed")),
+        "overall": g.where(F.col("_gid") == 0b111).select(*within, "trials", "trial_members", "age_sum", "age_n"),
     }
 
 
 # Report rows from counts -----------------------------------------------------------------
 
-def source_share_rows(by_source: DataFrame) -> DataFrame:
-    shares = share_of_total(by_source.select("source", "leads"), "leads")
-    return with_total_row(shares, "source", ["leads"], extra={"pct": F.lit(100.0)})
+def _or_total(c: Column) -> Column:
+    return F.col("is_total") | c
 
 
-def source_conversion_rows(by_source: DataFrame) -> DataFrame:
-    rows = by_source.select("source", "leads", "members", percent("members", "leads").alias("pct"))
-    return with_total_row(rows, "source", ["leads", "members"], extra={"pct": percent("members", "leads")})
+def source_share_rows(by_source: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    shares = share_of_total(by_source.select(*within, "source", "leads"), "leads", within=within)
+    return with_total_row(shares, "source", ["leads"], extra={"pct": F.lit(100.0)}, within=within)
 
 
-def trials_by_source_rows(by_source: DataFrame) -> DataFrame:
-    rows = by_source.where(F.col("trials") > 0).select(
-        "source", "trials", F.col("trial_members").alias("members"),
-        percent("trial_members", "trials").alias("pct"))
-    return with_total_row(rows, "source", ["trials", "members"], extra={"pct": percent("members", "trials")})
+def source_conversion_rows(by_source: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    rows = by_source.select(*within, "source", "leads", "members", percent("members", "leads").alias("pct"))
+    return with_total_row(rows, "source", ["leads", "members"], extra={"pct": percent("members", "leads")}, within=within)
 
 
-def membership_mix_rows(by_membership: DataFrame) -> DataFrame:
-    rows = share_of_total(by_membership, "members")
+def trials_by_source_rows(by_source: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    rows = by_source.select(*within, "source", "trials", F.col("trial_members").alias("members"),
+                            percent("trial_members", "trials").alias("pct"))
+    return with_total_row(rows, "source", ["trials", "members"], extra={"pct": percent("members", "trials")},
+                          within=within).where(_or_total(F.col("trials") > 0))
+
+
+def membership_mix_rows(by_membership: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    rows = share_of_total(by_membership, "members", within=within)
     return with_total_row(rows, "membership", ["members"],
-                          extra_aggs={"pct": F.coalesce(round_half_even(F.sum("pct")), F.lit(0.0))})
+                          extra_aggs={"pct": F.coalesce(round_half_even(F.sum("pct")), F.lit(0.0))},
+                          within=within).where(_or_total(F.col("members") > 0))
 
 
-def coach_closures_rows(by_coach: DataFrame) -> DataFrame:
-    rows = by_coach.select("coaches", "leads", "closed", percent("closed", "leads").alias("pct"))
-    return with_total_row(rows, "coaches", ["leads", "closed"], extra={"pct": percent("closed", "leads")})
+def coach_closures_rows(by_coach: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    rows = by_coach.select(*within, "coaches", "leads", "closed", percent("closed", "leads").alias("pct"))
+    return with_total_row(rows, "coaches", ["leads", "closed"], extra={"pct": percent("closed", "leads")},
+                          within=within).where(_or_total(F.col("coaches").isNotNull()))
 
 
-def trial_conversion_row(overall: DataFrame) -> DataFrame:
+def trial_conversion_row(overall: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return overall.select(
+        *within,
         F.col("trials").cast("bigint").alias("trials"),
         F.col("trial_members").cast("bigint").alias("members"),
         percent("trial_members", "trials").alias("pct"),
     )
 
 
-def mean_age_row(overall: DataFrame) -> DataFrame:
-    return overall.select(F.try_divide(F.col("age_sum"), F.col("age_n").cast("double")).alias("mean_age"))
+def mean_age_row(overall: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return overall.select(*within, F.try_divide(F.col("age_sum"), F.col("age_n").cast("double")).alias("mean_age"))
 
 
 # Reports over a lead table -----------------------------------------------------------------
@@ -193,8 +211,9 @@ def mean_age(leads: DataFrame) -> DataFrame:
 
 
 def _section(name: str, rows: DataFrame, label: str, n: str | None, converted: str | None,
-             value: str, by_count: bool = True) -> DataFrame:
+             value: str, by_count: bool = True, within: Sequence[str] = ()) -> DataFrame:
     out = rows.select(
+        *within,
         F.lit(name).alias("section"),
         F.col(label).cast("string").alias("label"),
         (F.col(n) if n else F.lit(None)).cast("bigint").alias("n"),
@@ -216,30 +235,36 @@ def summary_report(leads: DataFrame) -> DataFrame:
     return summary_of_groups(stored(funnel_groups(leads)))
 
 
-def summary_of_groups(groups: DataFrame) -> DataFrame:
-    """The summary from the groups of ``funnel_groups``."""
-    c = funnel_counts(groups)
+def summary_of_groups(groups: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The summary from the groups of ``funnel_groups``, one for each value of ``within``."""
+    c = funnel_counts(groups, within)
     single = F.lit(False).alias("is_total")
-    tc = trial_conversion_row(c["overall"]).select("*", F.lit(None).cast("string").alias("label"), single)
-    ma = mean_age_row(c["overall"]).select("*", F.lit(None).cast("string").alias("label"), single)
+    tc = trial_conversion_row(c["overall"], within).select("*", F.lit(None).cast("string").alias("label"), single)
+    ma = mean_age_row(c["overall"], within).select("*", F.lit(None).cast("string").alias("label"), single)
+
+    def section(*args, **options) -> DataFrame:
+        return _section(*args, **options, within=within)
+
     sections = [
-        _section("source_share", source_share_rows(c["source"]), "source", "leads", None, "pct"),
-        _section("source_conversion", source_conversion_rows(c["source"]), "source", "leads", "members", "pct"),
-        _section("trials_by_source", trials_by_source_rows(c["source"]), "source", "trials", "members", "pct",
-                 by_count=False),
-        _section("membership_mix", membership_mix_rows(c["membership"]), "membership", "members", None, "pct"),
-        _section("coach_closures", coach_closures_rows(c["coaches"]), "coaches", "leads", "closed", "pct"),
-        _section("trial_conversion", tc, "label", "trials", "members", "pct"),
-        _section("mean_age", ma, "label", None, None, "mean_age"),
+        section("source_share", source_share_rows(c["source"], within), "source", "leads", None, "pct"),
+        section("source_conversion", source_conversion_rows(c["source"], within), "source", "leads", "members", "pct"),
+        section("trials_by_source", trials_by_source_rows(c["source"], within), "source", "trials", "members", "pct",
+                by_count=False),
+        section("membership_mix", membership_mix_rows(c["membership"], within), "membership", "members", None, "pct"),
+        section("coach_closures", coach_closures_rows(c["coaches"], within), "coaches", "leads", "closed", "pct"),
+        section("trial_conversion", tc, "label", "trials", "members", "pct"),
+        section("mean_age", ma, "label", None, None, "mean_age"),
     ]
     out = sections[0].withColumn("_section", F.lit(0))
-    for number, section in enumerate(sections[1:], 1):
-        out = out.unionByName(section.withColumn("_section", F.lit(number)))
-    placed = with_position(keep_if_any(out, c["overall"]), [F.col(o) for o in ("_section", "is_total", "_by", "label")])
-    # One row per section.
-    starts = placed.groupBy("section").agg((F.min("position") - 1).alias("_start"))
-    return (placed.join(F.broadcast(starts), "section")
-            .withColumn("position", (F.col("position") - F.col("_start")).cast("int")).select(*SUMMARY_COLUMNS))
+    for number, rows in enumerate(sections[1:], 1):
+        out = out.unionByName(rows.withColumn("_section", F.lit(number)))
+    if not within:  # without leads there is no summary, not even totals of zero
+        out = keep_if_any(out, c["overall"])
+    placed = with_position(out, [F.col(o) for o in (*within, "_section", "is_total", "_by", "label")])
+    starts = placed.groupBy(*within, "section").agg((F.min("position") - 1).alias("_start"))
+    # One row per section, so it can be broadcast; ``within`` may have any number of values.
+    return (placed.join(starts if within else F.broadcast(starts), [*within, "section"])
+            .withColumn("position", (F.col("position") - F.col("_start")).cast("int")).select(*within, *SUMMARY_COLUMNS))
 
 
 # Jobs over a folder of report tables ---------------------------------------------------------
