@@ -99,12 +99,14 @@ def exact_top_k(items: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     (same length, weights of a repeated term add up); other columns are ignored. Returns
     ``query_id, rank, id, score`` (all items, if fewer than ``k``). Ties go to the smaller
     id. A query never finds rows with its own id. Rows with a null id or null arrays take
-    no part; rows without terms score 0; items that repeat an id count one by one; an
-    empty table gives an empty result.
+    no part; rows without terms score 0; items that repeat an id count one by one. A query
+    id that repeats is asked once, with the first of its rows by terms and weights. An empty table
+    gives an empty result.
     """
     def usable(df: DataFrame) -> DataFrame:
         return df.select(F.col("id").cast("bigint").alias("id"), "terms", "weights").dropna()
 
-    scored = score_in_blocks(usable(items), usable(queries), _block_scores(k),
+    asked = usable(queries).groupBy("id").agg(F.min(F.struct("terms", "weights")).alias("row")).select("id", "row.*")
+    scored = score_in_blocks(usable(items), asked, _block_scores(k),
                              "query_id bigint, id bigint, score bigint", ITEM_ROWS, QUERY_ROWS)
     return best_per_query(scored, k).select("query_id", "rank", "id", "score")
