@@ -1,5 +1,6 @@
 """Document operators on small made-up texts, with odd rows, against plain Python."""
 
+import base64
 import os
 from collections import Counter
 
@@ -112,18 +113,22 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, vocabulary, monk
 
 
 def test_forward_pass_sums_all_segmentations(vocabulary):
-    pieces = language.Pieces(tokens.read_ranks(vocabulary))
-    probability = np.random.default_rng(4).random((len(pieces.keys) + 1, 2)) / 100
-    probability[-1] = 0
-    number = {int(k): i for i, k in enumerate(pieces.keys)}
+    ranks = tokens.read_ranks(vocabulary)
+    pieces = language.Pieces(ranks)
+    probability = np.random.default_rng(4).random((pieces.count, 2)) / 100
+    probability[pieces.missing] = 0
+    number = {int(k).to_bytes(8, "little").rstrip(b"\0"): i for i, k in enumerate(pieces.table.keys)}
+    number |= {piece: i for longer in pieces.longer.values() for piece, i in longer}
+    assert {t for t in (base64.b64decode(line.split()[0]) for line in ranks.splitlines()) if b"\0" not in t} <= number.keys()
 
     def total(word):
-        if not word:
-            return np.ones(2)
-        return sum(probability[number.get(int.from_bytes(word[:n], "little"), -1)] * total(word[n:]) for n in range(1, min(8, len(word)) + 1))
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * probability[number[word[start:end]]] for start in range(end) if word[start:end] in number))
+        return sums[-1]
 
-    words = ["the", "über", "nation", "x"]
-    assert np.exp(language.log_likelihoods(pieces, probability, words)) == pytest.approx(np.array([total(b" " + w.encode()) for w in words]))
+    words = ["the", "über", "nation", "x", "internationalization", "использовать", "ありがとうございました", "responsibilities" * 3]
+    assert language.log_likelihoods(pieces, probability, words) == pytest.approx(np.log([total(b" " + w.encode()) for w in words]))
 
 
 def test_long_words_of_rare_letters_keep_a_likelihood(spark, vocabulary):
