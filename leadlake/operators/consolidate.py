@@ -4,11 +4,9 @@ Text columns keep their distinct non-null values, dates their earliest value, an
 columns such as age the value of the first line in input order that has one.
 
 The plan is built for a skewed key (a placeholder phone can hold a large share of all
-lines). Text values are first reduced to distinct (key, column, value) triples; that
-shuffle is spread by the value, so a hot key is split over all tasks and arrives at its
-final task already deduplicated. Dates and first values travel in one more row per line;
-those rows lose their repeats in the same shuffle and are reduced map-side before the
-shuffle by key.
+lines). Every task first reduces its own lines to one row per key, with the distinct texts,
+the earliest dates and the first values among them. Only those rows are shuffled, so a hot
+key arrives at its final task as one row from each task, with its repeats gone.
 """
 
 from __future__ import annotations
@@ -20,8 +18,6 @@ from pyspark.sql.types import StringType
 
 from leadlake.functions.text import joined_or_null
 
-_KEY, _FIELD, _VALUE = "_key", "_field", "_value"
-
 
 def consolidate_state(
     lines: DataFrame,
@@ -38,36 +34,17 @@ def consolidate_state(
     arrays make the result mergeable: the state of two batches of lines combines by
     array union, minimum and logical or, which is what an incremental refresh relies on.
 
-    Each line is read once and becomes one row per non-null text value plus one row of
-    its scalar values. A distinct over those rows (shuffled by the whole row, so a hot key
-    is spread over all tasks) removes repeated values; the per-key aggregate then
-    pre-aggregates the scalar rows map-side and collects only distinct texts.
+    One aggregate does it all, so a line is shuffled once, merged with the other lines of
+    its key in the same task.
     """
-    first_cols = dict(first_cols or {})
     firsts = {
         f"_first_{c}": F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("_v")))
-        for c, order in first_cols.items()
+        for c, order in (first_cols or {}).items()
     }
-    scalars = [*earliest_cols, *firsts, *any_cols]
-    typed = lines.select(F.col(key).alias(_KEY), *[F.col(c) for c in text_cols],
-                         *[F.col(c) for c in earliest_cols], *[e.alias(n) for n, e in firsts.items()],
-                         *[F.col(c) for c in any_cols])
-    types = {c: typed.schema[c].dataType for c in scalars}
-    nulls = [F.lit(None).cast(types[c]).alias(c) for c in scalars]
-    rows = [F.struct(F.lit(c).alias(_FIELD), F.col(c).cast(StringType()).alias(_VALUE), *nulls)
-            for c in text_cols]
-    rows.append(F.struct(F.lit(None).cast(StringType()).alias(_FIELD), F.lit(None).cast(StringType()).alias(_VALUE),
-                         *[F.col(c) for c in scalars]))
-    exploded = (
-        typed.select(_KEY, F.explode(F.array(*rows)).alias("_row"))
-        .select(_KEY, "_row.*")
-        .where(F.col(_FIELD).isNull() | F.col(_VALUE).isNotNull())
-        .distinct()
-    )
-    return exploded.groupBy(F.col(_KEY).alias(key)).agg(
-        *[F.array_sort(F.collect_list(F.when(F.col(_FIELD) == c, F.col(_VALUE)))).alias(c) for c in text_cols],
+    return lines.groupBy(F.col(key).alias(key)).agg(
+        *[F.array_sort(F.collect_set(F.col(c).cast(StringType()))).alias(c) for c in text_cols],
         *[F.min(c).alias(c) for c in earliest_cols],
-        *[F.min(c).alias(c) for c in firsts],
+        *[F.min(e).alias(c) for c, e in firsts.items()],
         *[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in any_cols],
     )
 

@@ -50,3 +50,10 @@ def test_publishing_again_replaces_the_sheet(spark):
     parts = sorted(f for f in os.listdir(f"{latest_version(spark, target)}/data") if f.startswith("part-"))
     first_part = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{latest_version(spark, target)}/data/{parts[0]}")
     assert first_part.first()[0] == rows[0]["created_at"]
+
+
+def test_lines_are_shuffled_once_to_be_consolidated(spark):
+    lines = spark.createDataFrame([("k", "b", "x"), ("k", "a", "x"), ("k", None, "x")], "k string, s string, t string")
+    state = consolidate_state(lines, "k", ["s", "t"])
+    assert state._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in state.collect()] == [("k", ["a", "b"], ["x"])]
