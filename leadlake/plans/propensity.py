@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadlake.config import FLAG_SET, YES
+from leadlake.operators.checkpoint import stored
 from leadlake.plans.leads import lead_table
 from leadlake.plans.reports import is_current_member
 from leadlake.sources.tables import read_report_tables
@@ -25,6 +26,9 @@ from leadlake.sources.tables import read_report_tables
 #: Sources are hashed to a vector of this length, however many there are.
 SOURCE_FEATURES = 1 << 12
 TRAIN_BEFORE = dt.date(2025, 7, 1)
+#: The lead columns that the features and the label are made from.
+FEATURE_COLUMNS = ("phone_key", "created_at", "source", "age", "trial_date", "coaches", "membership", "relevant", "did_trial",
+                   "has_membership")
 NUMERIC_FEATURES = ("took_trial", "is_relevant", "age_value", "age_missing", "has_coach", "days_to_trial",
                     "no_trial_gap", "created_month")
 
@@ -57,9 +61,10 @@ def propensity_pipeline() -> Pipeline:
 def score_leads(leads: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataFrame:
     """Fit on leads created before ``train_before`` and score every lead.
 
-    Without such leads there is nothing to learn from, and every score is null.
+    Without such leads there is nothing to learn from, and every score is null. The features are
+    stored, as training and scoring both read them.
     """
-    features = lead_features(leads)
+    features = stored(lead_features(leads))
     past = features.where(F.col("created_at") < F.lit(train_before))
     if past.isEmpty():
         scored, score = features, F.lit(None).cast("double")
@@ -72,4 +77,4 @@ def score_leads(leads: DataFrame, train_before: dt.date = TRAIN_BEFORE) -> DataF
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_leads(lead_table(read_report_tables(spark, tables_dir)))
+    return score_leads(lead_table(read_report_tables(spark, tables_dir), columns=FEATURE_COLUMNS))

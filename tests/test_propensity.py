@@ -24,3 +24,7 @@ def test_scores_every_lead_and_beats_chance_on_held_out(spark):
     held_out = [(r["score"], r["member"]) for r in scored.where(~F.col("in_training")).collect()]
     auc = _auc(held_out)
     assert auc is None or auc > 0.55
+
+
+def test_leads_are_not_built_again_to_be_scored(spark):
+    assert conversion_propensity(spark, tables_dir("sf0.001")).inputFiles() == []
