@@ -43,27 +43,33 @@ def placed_lines(tables: ReportTables, rules: LeadRules = DIGIT_RULES, shared_by
     ``left_out`` reason: no name, unknown name or several people.
 
     The distinct names of a number are counted after repeats are gone, so the reception's number
-    is no hot group. Lines meet only small tables of numbers and names; where Spark does not
-    broadcast those, its skew handling splits the lines of a frequent number or name.
+    is no hot group. Only lines without a number of their own are matched by name and stored; all
+    others are read from their tables again whenever the result is used.
     """
     lines = report_lines(tables, rules)
     if tables.phone_fixes is not None:
         lines = lines.unionByName(correction_lines(tables.phone_fixes, rules), allowMissingColumns=True)
+    spark = lines.sparkSession
     lines = lines.withColumns({
         "_number": F.when(F.length("phone_key") == rules.digits_length, F.col("phone_key")),
         "_name": name_key("name"),
     })
     named = stored(lines.select("_number", "_name").where(F.col("_number").isNotNull() & F.col("_name").isNotNull()).distinct())
-    shared = named.groupBy("_number").count().where(F.col("count") >= shared_by).select("_number", F.lit(True).alias("_shared"))
+    # Written as a table, so that Spark knows how small it is before it plans the join with all lines.
+    shared = spark.read.parquet(write_table(
+        named.groupBy("_number").count().where(F.col("count") >= shared_by).select("_number", F.lit(True).alias("_shared")),
+        run_folder(spark, "shared_numbers")))
+    lines = lines.join(shared, "_number", "left")
+    has_own = F.col("_number").isNotNull() & F.col("_shared").isNull()
     people = (named.join(shared, "_number", "left_anti").groupBy("_name")
               .agg(F.min("_number").alias("_home"), F.count(F.lit(1)).alias("_homes")))
-    own = F.when(F.col("_shared").isNull(), F.col("_number"))
     reason = (F.when(F.col("_name").isNull(), "no name").when(F.col("_homes").isNull(), "unknown name")
               .otherwise("several people"))
-    return (lines.join(shared, "_number", "left").join(people, "_name", "left")
-            .withColumn("phone_key", F.coalesce(own, F.when(F.col("_homes") == 1, F.col("_home"))))
-            .withColumn("left_out", F.when(F.col("phone_key").isNull(), reason))
-            .drop("_number", "_name", "_shared", "_home", "_homes"))
+    placed = (lines.where(~has_own).join(people, "_name", "left")
+              .withColumn("phone_key", F.when(F.col("_homes") == 1, F.col("_home")))
+              .withColumn("left_out", F.when(F.col("phone_key").isNull(), reason)))
+    own = lines.where(has_own).withColumn("left_out", F.lit(None).cast("string")).drop("_number", "_name", "_shared")
+    return own.unionByName(stored(placed.select(own.columns)))
 
 
 def leads_of_lines(lines: DataFrame, rules: LeadRules = DIGIT_RULES) -> DataFrame:
@@ -76,6 +82,6 @@ def leads_of_lines(lines: DataFrame, rules: LeadRules = DIGIT_RULES) -> DataFram
 
 def place_walk_ins(spark: SparkSession, tables_dir: str, left_out: str | None = None) -> DataFrame:
     """The lead table with walk-ins placed by name; lines that can't be placed are written to ``left_out``."""
-    lines = stored(placed_lines(read_report_tables(spark, tables_dir)))
+    lines = placed_lines(read_report_tables(spark, tables_dir))
     write_table(lines.where(F.col("left_out").isNotNull()), left_out or run_folder(spark, "left_out_lines"))
     return leads_of_lines(lines.where(F.col("left_out").isNull()).drop("left_out"))

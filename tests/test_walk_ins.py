@@ -4,7 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import Row, functions as F
 
+from leadlake.operators.checkpoint import stored
+from leadlake.plans import walk_ins
 from leadlake.plans.walk_ins import leads_of_lines, name_key, placed_lines
+from leadlake.sources.tables import read_report_tables, report_lines
+from tests.conftest import tables_dir
 from tests.golden import EXPORTED, FIX_SCHEMA, LEAD_SCHEMA, golden_tables
 
 DESK = "03-5550000"
@@ -44,3 +48,11 @@ def test_a_number_with_nineteen_names_is_a_person_and_corrections_alone_make_no_
     assert {r[0] for r in lines.select("phone_key").collect()} == {"035550000"}
     only_fixes = placed_lines(_tables(spark, [("Cy", None, None)], [("54-4444444", "Di", "Fix")])).where("left_out is null")
     assert only_fixes.count() == 1 and leads_of_lines(only_fixes.drop("left_out")).count() == 0
+
+
+def test_only_lines_without_a_number_of_their_own_are_stored(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(walk_ins, "stored", lambda df: kept.append(df) or stored(df))
+    walk_ins.place_walk_ins(spark, tables_dir("sf0.001"))
+    all_lines = report_lines(read_report_tables(spark, tables_dir("sf0.001"))).count()
+    assert 0 < sum(df.count() for df in kept if "line_id" in df.columns) < all_lines / 2
