@@ -2,7 +2,9 @@
 
 Each report table has a landing folder of Parquet files (``<landing>/<table>/``); new
 export files are picked up as they appear. Progress is kept in each query's checkpoint
-folder, so a stopped job resumes where it left off.
+folder, so a stopped job resumes where it left off. A batch takes up to ``max_files`` files of
+each table: give the number of files that an export is landed in, as the sinks that are stored
+anew cost the same for a part of an export as for all of it.
 
 * Ingest appends typed lines to a Parquet file sink and lines without a phone to a
   quarantine sink; the file sink's commit log makes both exactly-once.
@@ -70,9 +72,9 @@ def _trigger(writer, available_now: bool, interval: str):
 # Ingest ---------------------------------------------------------------------------------------
 
 def start_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint_root: str,
-                 available_now: bool = True, interval: str = "1 minute") -> list[StreamingQuery]:
+                 available_now: bool = True, interval: str = "1 minute", max_files: int = 1) -> list[StreamingQuery]:
     """Append typed lines to ``<out_root>/lines`` and phoneless lines to ``<out_root>/quarantine``."""
-    lines = all_line_streams(spark, landing)
+    lines = all_line_streams(spark, landing, max_files=max_files)
     good = lines.where(~is_blank("phone")).select(*LINE_COLUMNS)
     bad = lines.where(is_blank("phone")).select(*LINE_COLUMNS, F.lit(QUARANTINE_REASON).alias("reason"))
     queries = []
@@ -86,9 +88,9 @@ def start_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint_ro
 # Daily intake -------------------------------------------------------------------------------------
 
 def start_daily_intake(spark: SparkSession, landing: str, sink_root: str, checkpoint: str,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute", max_files: int = 1) -> StreamingQuery:
     """Running lines per creation day and raw source of the all-leads reports."""
-    lines = line_stream(spark, landing, LEAD_ROWS)
+    lines = line_stream(spark, landing, LEAD_ROWS, max_files)
     counts = (lines.where(F.col("report") == "all-leads-report")
               .groupBy(F.col("created_at").alias("day"), "source").agg(F.count(F.lit(1)).alias("lines")))
 
@@ -127,9 +129,9 @@ def best_lines(state: DataFrame) -> DataFrame:
 
 
 def start_trial_latest(spark: SparkSession, landing: str, sink_root: str, checkpoint: str,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                       available_now: bool = True, interval: str = "1 minute", max_files: int = 1) -> StreamingQuery:
     """Upsert each trial file's latest line per key into a snapshot sink."""
-    lines = line_stream(spark, landing, TRIAL_ROWS)
+    lines = line_stream(spark, landing, TRIAL_ROWS, max_files)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         current = latest_version(spark, sink_root)
@@ -157,7 +159,8 @@ def _routed_rank(df: DataFrame, rules: LeadRules) -> DataFrame:
 
 def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, state_root: str, sink_root: str,
                        checkpoint: str, rules: LeadRules = DEFAULT_RULES, available_now: bool = True,
-                       interval: str = "1 minute", share_root: str | None = None) -> StreamingQuery:
+                       interval: str = "1 minute", share_root: str | None = None,
+                       max_files: int = 1) -> StreamingQuery:
     """Keep the lead table (and optionally the source-share report) current as lines land.
 
     Two states are stored: the mergeable per-key state of the lines that need no per-file
@@ -165,7 +168,7 @@ def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, stat
     expired-membership files. After each batch the lead table is rebuilt from both and
     stored as a new version of the sink.
     """
-    lines = drop_unkeyed(all_line_streams(spark, landing, rules=rules), rules)
+    lines = drop_unkeyed(all_line_streams(spark, landing, max_files=max_files, rules=rules), rules)
     plain_root, routed_root = f"{state_root}/plain", f"{state_root}/routed"
     routed_flag = F.col("source_table").isin(*ROUTED_TABLES) & (F.col("is_trial") | F.col("is_expired"))
 
@@ -188,7 +191,9 @@ def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, stat
         kept = kept.withColumn("membership", F.when(~F.col("is_expired"), F.col("membership")))
         state = merge_states(read_snapshot(spark, plain_root), lead_state(with_state_columns(kept)), "phone_key",
                              STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
-        consolidated = keep_if_any(consolidated_from_state(state), state.where(F.col("from_report")))
+        # Whether any report line came is told by the stored states, without merging them again.
+        reported = read_snapshot(spark, plain_root).where("from_report").select("phone_key").union(kept.select("phone_key"))
+        consolidated = keep_if_any(consolidated_from_state(state), reported)
         leads = finish_leads(consolidated, rules).select(*LEAD_COLUMNS)
         write_snapshot(leads, sink_root, csv_copy=False)
         if share_root:
