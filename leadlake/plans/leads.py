@@ -54,6 +54,11 @@ _BUILT_FROM = {"phone_key": (), "membership": ("plan", "membership"), "relevant"
                "did_trial": ("did_trial_line",), "has_membership": ("source_file",)}
 
 
+def built_from(columns: Iterable[str]) -> list[str]:
+    """The consolidated columns that some lead columns are built from, besides the key."""
+    return list(dict.fromkeys(p for c in columns for p in _BUILT_FROM.get(c, (c,))))
+
+
 def kept_report_lines(tables: ReportTables, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
     """Typed report lines after the per-file dedup of trial and expired-membership files."""
     return drop_unkeyed(one_line_per_file(report_lines(tables, rules), rules), rules)
@@ -173,7 +178,7 @@ def lead_table(tables: ReportTables, rules: LeadRules = DEFAULT_RULES,
     """
     others = unknown_columns(tables) if columns is None else {}
     wanted = list(LEAD_COLUMNS if columns is None else columns)
-    parts = list(dict.fromkeys(p for c in wanted for p in _BUILT_FROM.get(c, (c,))))
+    parts = built_from(wanted)
     consolidated = consolidate_leads(tables, rules, [*parts, *others])
     leads = finish_leads(consolidated, rules, [*wanted, *others], lead_ages(tables, rules) if "age" in wanted else None)
     return leads.toDF(*wanted, *_free_names(others.values(), wanted)) if others else leads

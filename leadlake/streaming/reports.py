@@ -17,7 +17,7 @@ anew cost the same for a part of an export as for all of it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlake.config import DEFAULT_RULES, LEAD_ROWS, REPORT_TABLES, TRIAL_ROWS, LeadRules
 from leadlake.functions.dates import parse_dmy
 from leadlake.functions.text import is_blank
-from leadlake.operators.consolidate import merge_states
+from leadlake.operators.consolidate import finish_state, merge_states
 from leadlake.plans.leads import (
+    built_from,
     drop_unkeyed,
     with_state_columns,
     LEAD_COLUMNS,
@@ -35,7 +36,6 @@ from leadlake.plans.leads import (
     STATE_EARLIEST_COLUMNS,
     STATE_FIRST_COLUMNS,
     STATE_TEXT_COLUMNS,
-    consolidated_from_state,
     lead_state,
 )
 from leadlake.plans.leads import finish_leads
@@ -144,15 +144,22 @@ def start_trial_latest(spark: SparkSession, landing: str, sink_root: str, checkp
 
 # Lead table and source share ------------------------------------------------------------------------
 
-def _routed_rank(df: DataFrame, rules: LeadRules) -> DataFrame:
-    """Routed lines (trial and expired-membership files) with the struct that ranks them in their file."""
+# What telling a kept line's file and adding it to its lead's state takes, whatever lead columns are built.
+_ROUTED_COLUMNS = ("source_table", "line_id", "file_path", "phone_key", "label", "membership", "is_trial", "is_expired")
+
+
+def _routed_rank(df: DataFrame, rules: LeadRules, columns: Collection[str]) -> DataFrame:
+    """Routed lines (trial and expired-membership files) with the struct that ranks them in their file.
+
+    Of a line's own columns, the struct has those in ``columns`` and what every lead takes.
+    """
     end = parse_dmy("end_date") if rules.expired_order == "date" else F.col("end_date")
     trial_day = F.when(F.col("is_trial"), F.col("trial_date"))
     end_order = F.when(~F.col("is_trial") & F.col("is_expired"), end)
     return df.select(
         "file_path", "phone_key",
         F.struct(trial_day.isNotNull().alias("_a"), trial_day.alias("_b"), end_order.isNotNull().alias("_c"),
-                 end_order.alias("_d"), (-F.col("line_id")).alias("_e"), *[F.col(c) for c in df.columns])
+                 end_order.alias("_d"), (-F.col("line_id")).alias("_e"), *[F.col(c) for c in df.columns if c in _ROUTED_COLUMNS or c in columns])
         .alias("_best"),
     )
 
@@ -160,28 +167,36 @@ def _routed_rank(df: DataFrame, rules: LeadRules) -> DataFrame:
 def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, state_root: str, sink_root: str,
                        checkpoint: str, rules: LeadRules = DEFAULT_RULES, available_now: bool = True,
                        interval: str = "1 minute", share_root: str | None = None,
-                       max_files: int = 1) -> StreamingQuery:
+                       max_files: int = 1, columns: Sequence[str] = LEAD_COLUMNS) -> StreamingQuery:
     """Keep the lead table (and optionally the source-share report) current as lines land.
 
     Two states are stored: the mergeable per-key state of the lines that need no per-file
     deduplication (and of the corrections), and the best line per file and key of trial and
     expired-membership files. After each batch the lead table is rebuilt from both and
     stored as a new version of the sink.
+
+    ``columns`` names the lead columns to keep current; only the line values behind them are
+    stored and merged. A stopped job goes on with the columns that it was started with.
     """
+    parts = [*built_from(columns), "from_report"]
+    texts, earliest, firsts, anys = ([c for c in kind if c in parts] for kind in (
+        STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS))
+
+    def state_of(kept_lines: DataFrame) -> DataFrame:
+        return lead_state(with_state_columns(kept_lines), parts)
+
+    def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_states(old, new, "phone_key", texts, earliest, firsts, anys)
+
     lines = drop_unkeyed(all_line_streams(spark, landing, max_files=max_files, rules=rules), rules)
     plain_root, routed_root = f"{state_root}/plain", f"{state_root}/routed"
     routed_flag = F.col("source_table").isin(*ROUTED_TABLES) & (F.col("is_trial") | F.col("is_expired"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        plain_new = lead_state(with_state_columns(batch.where(~routed_flag)))
-        if latest_version(spark, plain_root):
-            plain = merge_states(read_snapshot(spark, plain_root), plain_new, "phone_key", STATE_TEXT_COLUMNS,
-                                 STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
-        else:
-            plain = merge_states(lead_state(with_state_columns(drop_unkeyed(correction_lines(fixes, rules), rules))), plain_new, "phone_key",
-                                 STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
-        write_snapshot(plain, plain_root, csv_copy=False)
-        routed_new = _routed_rank(batch.where(routed_flag), rules).groupBy("file_path", "phone_key").agg(
+        known = (read_snapshot(spark, plain_root) if latest_version(spark, plain_root)
+                 else state_of(drop_unkeyed(correction_lines(fixes, rules), rules)))
+        write_snapshot(merged(known, state_of(batch.where(~routed_flag))), plain_root, csv_copy=False)
+        routed_new = _routed_rank(batch.where(routed_flag), rules, parts).groupBy("file_path", "phone_key").agg(
             F.max("_best").alias("_best"))
         old = read_snapshot(spark, routed_root) if latest_version(spark, routed_root) else None
         routed = routed_new if old is None else old.unionByName(routed_new).groupBy("file_path", "phone_key").agg(
@@ -189,12 +204,11 @@ def start_lead_refresh(spark: SparkSession, landing: str, fixes: DataFrame, stat
         write_snapshot(routed, routed_root, csv_copy=False)
         kept = read_snapshot(spark, routed_root).select("_best.*").drop("_a", "_b", "_c", "_d", "_e")
         kept = kept.withColumn("membership", F.when(~F.col("is_expired"), F.col("membership")))
-        state = merge_states(read_snapshot(spark, plain_root), lead_state(with_state_columns(kept)), "phone_key",
-                             STATE_TEXT_COLUMNS, STATE_EARLIEST_COLUMNS, STATE_FIRST_COLUMNS, STATE_ANY_COLUMNS)
+        state = merged(read_snapshot(spark, plain_root), state_of(kept))
         # Whether any report line came is told by the stored states, without merging them again.
         reported = read_snapshot(spark, plain_root).where("from_report").select("phone_key").union(kept.select("phone_key"))
-        consolidated = keep_if_any(consolidated_from_state(state), reported)
-        leads = finish_leads(consolidated, rules).select(*LEAD_COLUMNS)
+        consolidated = keep_if_any(finish_state(state, texts, firsts), reported)
+        leads = finish_leads(consolidated, rules, columns)
         write_snapshot(leads, sink_root, csv_copy=False)
         if share_root:
             write_snapshot(source_share(read_snapshot(spark, sink_root)), share_root, csv_copy=False)
