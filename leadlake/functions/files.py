@@ -15,13 +15,15 @@ def _col(c: Column | str) -> Column:
 
 def file_stem(path: Column | str) -> Column:
     """File name after the last '/', without a final '.csv'."""
-    name = F.regexp_extract(_col(path), r"([^/]*)$", 1)
-    return F.regexp_replace(name, r"\.csv$", "")
+    # Evaluated for every line of a report, so without regular expressions.
+    name = F.substring_index(_col(path), "/", -1)
+    return F.when(name.endswith(".csv"), F.left(name, F.length(name) - 4)).otherwise(name)
 
 
 def report_base(stem: Column | str) -> Column:
     """The stem without the ' (n)' suffix that a repeated download adds."""
-    return F.regexp_replace(_col(stem), rf"{WHITESPACE_CLASS}+\([0-9]+\)$", "")
+    stem = _col(stem)
+    return F.when(stem.endswith(")"), F.regexp_replace(stem, rf"{WHITESPACE_CLASS}+\([0-9]+\)$", "")).otherwise(stem)
 
 
 def report_label(base: Column | str, stem: Column | str, labels: Mapping[str, str]) -> Column:

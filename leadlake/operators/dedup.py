@@ -49,10 +49,11 @@ def dedup_routed_lines(lines: DataFrame, key: str = "phone_key", rules: LeadRule
     line then loses its membership so that a lapsed subscription is not counted.
     """
     routed = F.col("is_trial") | F.col("is_expired")
+    # The path comes last because paths share long beginnings, which makes them slow to sort by.
     w = Window.partitionBy(
-        F.col("file_path"),
         F.when(routed, F.col(key)),
         F.when(~routed, F.col("line_id")),
+        F.col("file_path"),
     ).orderBy(
         F.when(F.col("is_trial"), F.col("trial_date")).desc_nulls_last(),
         F.when(~F.col("is_trial") & F.col("is_expired"), expired_order(rules)).desc_nulls_last(),

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import date_text_kind
+from leadlake.functions.files import file_stem, report_base
 from leadlake.functions.numbers import percent
 from leadlake.functions.text import clean_source
 from leadlake.operators.consolidate import consolidate_state, finish_state
@@ -57,3 +58,11 @@ def test_lines_are_shuffled_once_to_be_consolidated(spark):
     state = consolidate_state(lines, "k", ["s", "t"])
     assert state._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in state.collect()] == [("k", ["a", "b"], ["x"])]
+
+
+def test_report_kinds_are_read_from_paths_without_searching_them(spark, capsys):
+    kinds = {"a/b/x-report.csv": "x-report", "x (2).csv": "x", "a.csv/x": "x", "x(2).csv": "x(2)", "a/x (b).csv": "x (b)", "a/": "", "x.csv.csv": "x.csv"}
+    df = spark.createDataFrame([(p,) for p in kinds], "path string")
+    assert {r[0]: r[1] for r in df.select("path", report_base(file_stem("path"))).collect()} == kinds
+    df.select(file_stem("path")).explain()
+    assert "regexp" not in capsys.readouterr().out
