@@ -3,8 +3,8 @@
 They size the problems the lead rules work around: unreadable dates, phone layouts,
 repeated lines, keys that merge different people, placeholder phones, late exports,
 corrections that match nothing and members with no lead record. Every audit is a
-grouped aggregate with partial aggregation before its shuffle; distinct counts are
-planned by Spark as a two-level aggregation, so hot keys are split first.
+grouped aggregate, and all but the file inventory aggregate partially before their shuffle;
+distinct counts are planned by Spark as a two-level aggregation, so hot keys are split first.
 """
 
 from __future__ import annotations
@@ -49,6 +49,10 @@ def file_inventory(tables: ReportTables) -> DataFrame:
             (text.isNotNull() & day.isNull()).alias("_unreadable"), day.alias("_day"),
         )
         out = part if out is None else out.unionByName(part)
+    # These rows compress so well that adaptive execution, which goes by bytes, would give a task
+    # too many keys to hold. A number of partitions that is asked for stays as it is. Lines are
+    # hardly fewer after a first count, as most keys come once in a file, so they go as they are.
+    out = out.repartition(int(out.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path", "_key")
     return out.groupBy("source_table", "file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_missing").alias("missing_phones"),
